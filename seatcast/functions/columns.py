@@ -74,7 +74,9 @@ def weekday_label(ts: str = "board_datetime") -> Column:
     """'MON' .. 'SUN' of a local timestamp, independent of locale settings."""
     # weekday(): 0 = Monday .. 6 = Sunday
     labels = F.array(*[F.lit(x) for x in WEEKDAY_LABELS])
-    return F.element_at(labels, F.weekday(F.col(ts)) + 1)
+    # Guard NULL explicitly: element_at over a literal array does not return
+    # NULL for a NULL index.
+    return F.when(F.col(ts).isNotNull(), F.element_at(labels, F.weekday(F.col(ts)) + 1))
 
 
 def service_date(ts: str = "board_datetime") -> Column:

@@ -195,3 +195,15 @@ def validate_taps(taps: DataFrame, rider_types: DataFrame) -> DataFrame:
               .when(F.col("alight_datetime") <= F.col("board_datetime"), "bad_alight_time")
               .otherwise("ok"))
     return t.withColumn("status", status).drop("_known_code", "_known")
+
+
+def earliest_requests(requests: DataFrame) -> DataFrame:
+    """One row per ``request_id``: its earliest ``requested_at`` copy.
+
+    Retried scans repeat the id with a later arrival time.  One aggregation
+    keyed by request_id picks the earliest, with partial aggregation first.
+    """
+    cols = [c for c in requests.columns if c != "request_id"]
+    return (requests.groupBy("request_id")
+            .agg(F.min_by(F.struct(*cols), F.col("requested_at")).alias("_first"))
+            .select("request_id", *[F.col(f"_first.{c}").alias(c) for c in cols]))
