@@ -15,6 +15,7 @@ from seatcast.plans.sql import available, reference_sql
 from tests.oracle import assert_same_rows, duckdb_frame
 
 JOB_MODULES = ("seatcast.plans.taps", "seatcast.plans.roster", "seatcast.plans.reports",
+               "seatcast.plans.serving", "seatcast.plans.build",
                "seatcast.plans.modelling")
 
 
