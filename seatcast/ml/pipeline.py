@@ -109,9 +109,16 @@ def assembler() -> VectorAssembler:
                            outputCol="features", handleInvalid="error")
 
 
-def max_bins(indexers: StringIndexerModel) -> int:
-    """Bins must cover the largest category count plus the unseen index."""
-    return max(32, max(len(labels) for labels in indexers.labelsArray) + 1)
+# Histogram bins for numeric and ordinal-coded features (as many as a
+# byte-coded histogram holds).
+NUMERIC_BINS = 256
+
+
+def max_bins(indexers: StringIndexerModel, max_nominal: int) -> int:
+    """Bins per feature: enough for every nominal categorical plus its unseen
+    index, and ``NUMERIC_BINS`` quantile bins for the rest."""
+    nominal = [len(labels) + 1 for labels in indexers.labelsArray if len(labels) + 1 <= max_nominal]
+    return max([NUMERIC_BINS, *nominal])
 
 
 def classifier(params: BoostParams, bins: int, label: str = "y") -> GBTClassifier:
@@ -149,7 +156,7 @@ def fit_model(train: DataFrame, kind: str, params: BoostParams) -> PipelineModel
     prep = preparer()
     rows = prep.transform(train)
     indexers = fit_indexers(rows)
-    bins = max_bins(indexers)
+    bins = max_bins(indexers, params.max_nominal_categories)
     est = classifier(params, bins) if kind == "A" else regressor(params, bins)
     label = label_of(kind)
     codes = ordinal_stage(indexers, params.max_nominal_categories)
