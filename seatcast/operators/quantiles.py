@@ -2,17 +2,16 @@
 
 Spark's exact ``percentile`` keeps every value of a group in one buffer, which
 for a whole-table quantile means one task holding the column.  The exact
-quantiles here are found by selection instead:
+quantiles here are found by selection instead (see
+:mod:`seatcast.operators.ranking`):
 
-1. count, min and max in one pass;
-2. split the value range into ``BUCKETS`` equal buckets and count each
-   (a hash aggregate; the bucket table has at most ``BUCKETS`` rows);
-3. running totals over the bucket table locate the bucket holding each
-   wanted rank;
-4. only values inside those buckets are grouped by value and ranked.
+1. count the values and cut their span into ranges, then each range into
+   sub-ranges (hash aggregates; both tables are small);
+2. running totals over ranges, then over the sub-ranges of the ranges that
+   hold a wanted rank, locate the sub-range holding each rank;
+3. only the values inside those sub-ranges are grouped by value and ranked.
 
-Every step is an aggregation or a join with a small table; nothing scales
-with a single group.
+Every step is an aggregation or a join with a small table.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 16
+from seatcast.operators.ranking import with_buckets
 
 
 def _values(df: DataFrame, col: str) -> DataFrame:
@@ -38,16 +37,8 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
     interpolated at 0-based position q * (n - 1).  NULL when n is 0.
     """
     names = list(names or [f"q{i}" for i in range(len(qs))])
-    vals = _values(df, col)
-    stats = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-    width = F.col("hi") - F.col("lo")
-    bucket = F.when(width > 0, F.least(F.floor((F.col("v") - F.col("lo")) / width * BUCKETS),
-                                       F.lit(BUCKETS - 1))).otherwise(F.lit(0)).cast("int")
-    # stats is one row, so this cross join only appends three columns.
-    vb = vals.crossJoin(F.broadcast(stats)).select("v", bucket.alias("b"))
-    counts = vb.groupBy("b").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_table = counts.withColumn("start", F.coalesce(F.sum("c").over(running), F.lit(0)))
+    vb = with_buckets(_values(df, col), "v")
+    stats = vb.agg(F.count(F.lit(1)).alias("n"))
 
     # Wanted ranks: floor and ceiling of each interpolation position.
     targets = stats.select(
@@ -59,19 +50,33 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
                .withColumn("pos", pos)
                .withColumn("r0", F.floor(pos).cast("bigint"))
                .withColumn("r1", F.least(F.floor(pos).cast("bigint") + 1, F.col("n") - 1)))
-    ranks = targets.select("qi", F.explode(F.array("r0", "r1")).alias("r")).distinct()
-    located = ranks.join(F.broadcast(bucket_table),
-                         (F.col("r") >= F.col("start")) & (F.col("r") < F.col("start") + F.col("c")))
-    wanted = located.select("b").distinct()
-    inside = (vb.join(F.broadcast(wanted), "b").groupBy("b", "v").agg(F.count(F.lit(1)).alias("k")))
-    within = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    inside = inside.withColumn("kb", F.coalesce(F.sum("k").over(within), F.lit(0)))
-    hit = located.join(inside, "b").where(
-        (F.col("r") - F.col("start") >= F.col("kb")) & (F.col("r") - F.col("start") < F.col("kb") + F.col("k")))
-    at_rank = hit.select("qi", "r", "v")
-    t0 = at_rank.select("qi", F.col("r").alias("r0"), F.col("v").alias("v0"))
-    t1 = at_rank.select("qi", F.col("r").alias("r1"), F.col("v").alias("v1"))
-    interp = (targets.join(t0, ["qi", "r0"]).join(t1, ["qi", "r1"])
+    ranks = F.broadcast(targets.select(F.explode(F.array("r0", "r1")).alias("r")).distinct())
+
+    def within(counts, part, order, count_col):
+        run = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return counts.withColumn("start", F.coalesce(F.sum(count_col).over(run), F.lit(0)))
+
+    def holds(offset):
+        return (F.col("r") >= offset + F.col("start")) & (F.col("r") < offset + F.col("start") + F.col("c"))
+
+    # Level 1: ranges over the whole span (at most BUCKETS rows).
+    c1 = within(vb.groupBy("_b1").agg(F.count(F.lit(1)).alias("c")), [], "_b1", "c")
+    at1 = ranks.join(F.broadcast(c1), holds(F.lit(0))).select("r", "_b1", F.col("start").alias("o1"))
+    # Level 2: sub-ranges of the ranges holding a wanted rank.
+    wanted1 = F.broadcast(at1.select("_b1").distinct())
+    c2 = within(vb.join(wanted1, "_b1", "left_semi").groupBy("_b1", "_b2")
+                .agg(F.count(F.lit(1)).alias("c")), ["_b1"], "_b2", "c")
+    at2 = (at1.join(F.broadcast(c2), "_b1").where(holds(F.col("o1")))
+           .select("r", "_b1", "_b2", (F.col("o1") + F.col("start")).alias("o2")))
+    # Values of the wanted sub-ranges, grouped by value.
+    wanted2 = F.broadcast(at2.select("_b1", "_b2").distinct())
+    c3 = within(vb.join(wanted2, ["_b1", "_b2"], "left_semi").groupBy("_b1", "_b2", "v")
+                .agg(F.count(F.lit(1)).alias("c")), ["_b1", "_b2"], "v", "c")
+    at_rank = (at2.join(c3, ["_b1", "_b2"]).where(holds(F.col("o2"))).select("r", "v"))
+
+    t0 = at_rank.select(F.col("r").alias("r0"), F.col("v").alias("v0"))
+    t1 = at_rank.select(F.col("r").alias("r1"), F.col("v").alias("v1"))
+    interp = (targets.join(t0, "r0").join(t1, "r1")
               .select("qi", (F.col("v0") + (F.col("pos") - F.col("r0")) * (F.col("v1") - F.col("v0")))
                       .alias("value")))
     # A global aggregate yields exactly one row, NULLs when there were no values.

@@ -135,3 +135,22 @@ def test_compaction_replaces_unfinished_output(spark, root, scratch):
     os.remove(f"{out}/_SUCCESS")
     assert CP.compact(roster, out) == roster.count()
     assert CP.read_compacted(spark, out).count() == roster.count()
+
+
+def test_exact_quantiles_with_an_extreme_outlier(spark):
+    # Made-up values for the test: a dense cluster plus one far outlier.
+    vals = [float(i % 997) + i / 1e5 for i in range(5000)] + [1e12]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    qs = [0.01, 0.5, 0.99, 1.0]
+    got = exact_quantiles(df, "v", qs).first()
+    for i, q in enumerate(qs):
+        assert got[f"q{i}"] == pytest.approx(float(np.quantile(np.array(vals), q)), rel=1e-12)
+
+
+def test_auc_with_an_extreme_outlier_score(spark):
+    rows = [(i % 2, float(i % 50)) for i in range(300)] + [(1, 1e15)]
+    pos = [s for y, s in rows if y == 1]
+    neg = [s for y, s in rows if y == 0]
+    w = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    df = spark.createDataFrame(rows, "y int, score double")
+    assert M.roc_auc(df).first()["auc"] == pytest.approx(w / (len(pos) * len(neg)))
