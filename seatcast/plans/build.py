@@ -64,20 +64,39 @@ def labelled_rides(t: Tables, rides: DataFrame, trip_headways: DataFrame) -> Dat
         "vehicle_id", "depart_datetime")
 
 
-def with_support(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
-    """Attach the segment support: rows with a known alighting stop sharing
-    route, stop pair and hour, over ``counted`` (default ``rows``)."""
-    counted = rows if counted is None else counted
-    support = (counted.where(F.col("alight_stop_id").isNotNull())
-               .groupBy(*C.SEGMENT_KEY).agg(F.count(F.lit(1)).cast("int").alias(SUPPORT_COLUMN)))
-    return (rows.join(support, list(C.SEGMENT_KEY), "left")
+def segment_counts(rows: DataFrame) -> DataFrame:
+    """Rows with a known alighting stop per route, stop pair and boarding hour."""
+    hour = F.hour("board_datetime").cast("tinyint").alias("hour")
+    return (rows.where(F.col("alight_stop_id").isNotNull())
+            .groupBy("route_id", "board_stop_id", "alight_stop_id", hour)
+            .agg(F.count(F.lit(1)).cast("int").alias(SUPPORT_COLUMN)))
+
+
+def with_support(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Attach segment support from ``counts`` (0 for rows without a segment).
+
+    The count table is aggregated with partial aggregation, so hot segments
+    cost nothing extra, and broadcast when its size allows; above the bound
+    both sides are shuffled by segment with adaptive skew handling."""
+    return (rows.join(sized_broadcast(counts), list(C.SEGMENT_KEY), "left")
             .withColumn(SUPPORT_COLUMN, F.coalesce(F.col(SUPPORT_COLUMN), F.lit(0))))
 
 
-def build_rows(t: Tables, taps: DataFrame) -> DataFrame:
+def stage_rides(taps: DataFrame, path: str) -> DataFrame:
+    """De-duplicate city-bus taps once and keep them as a table.
+
+    Labels, headways and support all start from these rides; staging them
+    means the de-duplicating shuffle runs once instead of once per branch,
+    and a lost executor re-reads the table instead of recomputing it.
+    """
+    city_rides(taps).write.mode("overwrite").parquet(path)
+    return taps.sparkSession.read.parquet(path)
+
+
+def build_rows(t: Tables, taps: DataFrame, stage_path: str) -> DataFrame:
     """Full roster rows, with trip keys, from a set of raw taps."""
-    rides = city_rides(taps)
-    return with_support(labelled_rides(t, rides, headways(rides)))
+    rides = stage_rides(taps, stage_path)
+    return with_support(labelled_rides(t, rides, headways(rides)), segment_counts(rides))
 
 
 def write_roster(rows: DataFrame, path: str) -> DataFrame:
@@ -89,7 +108,9 @@ def write_roster(rows: DataFrame, path: str) -> DataFrame:
 def build_roster(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Turn raw card taps into the labelled roster, written by service day."""
     t = Tables(spark, data_dir)
-    return write_roster(build_rows(t, t.card_taps), out_path or fresh_path(spark, "roster"))
+    base = fresh_path(spark, "roster_build")
+    rows = build_rows(t, t.card_taps, f"{base}/rides")
+    return write_roster(rows, out_path or f"{base}/roster")
 
 
 def label_deadline(ts: str = "board_datetime", grace_hours: int = 6) -> F.Column:
@@ -120,10 +141,11 @@ def relabel_with_late_taps(t: Tables, existing: DataFrame, late: DataFrame, all_
     near = (touched.withColumn("_day", F.explode(F.array(F.date_sub("_day", 1), "_day",
                                                          F.date_add("_day", 1))))
             .distinct())
-    group_rides = (city_rides(all_taps)
-                   .withColumn("_day", day)
-                   .join(sized_broadcast(near), ["route_id", "board_stop_id", "_day"], "left_semi")
-                   .drop("_day"))
+    # Filter raw taps to the touched groups first, so only they are de-duplicated.
+    group_rides = city_rides(all_taps.withColumn("_day", day)
+                             .join(sized_broadcast(near), ["route_id", "board_stop_id", "_day"],
+                                   "left_semi")
+                             .drop("_day"))
     fresh = (H.vehicle_headways(group_rides).withColumn("_arr_day", F.to_date("arrival"))
              .join(sized_broadcast(touched.withColumnRenamed("_day", "_arr_day")),
                    ["route_id", "board_stop_id", "_arr_day"], "left_semi")
@@ -157,7 +179,7 @@ def relabel_late_taps(spark: SparkSession, data_dir: str, grace_hours: int = 6,
     late = taps.where(~(F.col("ingest_ts") <= label_deadline(grace_hours=grace_hours)))
     base = fresh_path(spark, "relabel")
     # The first build is written out, as a daily job would have left it.
-    first = build_rows(t, on_time)
+    first = build_rows(t, on_time, f"{base}/first_rides")
     first.write.mode("overwrite").parquet(f"{base}/first_build")
     existing = spark.read.parquet(f"{base}/first_build")
     merged = relabel_with_late_taps(t, existing, late, taps)
