@@ -93,3 +93,16 @@ def standing_quantiles(roster: DataFrame, accuracy: int = 10000) -> DataFrame:
     rows = drop_unalighted(roster).where(_stands() & ss.isNotNull() & ~F.isnan(ss))
     return approx_quantiles(rows, "standing_seconds", [0.5, 0.9], ["p50", "p90"],
                             accuracy=accuracy, by=["route_id"])
+
+
+def segment_drift(roster: DataFrame) -> DataFrame:
+    """Monthly standing share per segment and its month-over-month change.
+
+    The monthly table is aggregated first; the window then runs over each
+    segment's months, a few rows per partition.
+    """
+    monthly = (drop_unalighted(roster)
+               .groupBy(*C.SEGMENT_KEY, C.month_start().alias("month"))
+               .agg(F.count(F.lit(1)).alias("riders"), _share().alias("standing_share")))
+    w = Window.partitionBy(*C.SEGMENT_KEY).orderBy("month")
+    return monthly.withColumn("share_change", F.col("standing_share") - F.lag("standing_share").over(w))

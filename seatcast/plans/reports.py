@@ -122,3 +122,12 @@ def baseline_risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
               .withColumn("support", F.coalesce(F.col("support"), F.lit(0).cast("bigint"))))
     return scored.select("request_id", "support", "proba", "seconds",
                          risk_level().alias("risk_level"))
+
+
+def segment_risk_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment (route, stop pair, hour) and month: clean rides, standing
+    share, and its change from the segment's previous month present.
+
+    A segment whose share moves a lot is one whose served warning goes stale.
+    """
+    return RP.segment_drift(Tables(spark, data_dir).roster)

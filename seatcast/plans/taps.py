@@ -234,3 +234,23 @@ def write_validated(checked: DataFrame, out: str) -> DataFrame:
     counts = table.groupBy("status").count().collect()  # one row per rule: at most six rows
     log.info("validated taps per status: %s", {r["status"]: r["count"] for r in counts})
     return table.select("tap_id", "status", "copies", "first_ingest_ts")
+
+
+def stop_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per route, boarding stop and hour: boardings, mean and peak riders
+    already on board, and the share of boardings that found every seat taken.
+
+    Shows where along a route buses fill up; built on the occupancy sweep.
+    """
+    t = Tables(spark, data_dir)
+    rides = _with_seats(_city_rides(t, ["tap_id", "route_id", "board_stop_id", "vehicle_id",
+                                        "depart_datetime", "board_datetime", "alight_datetime",
+                                        "transport_code"]), t)
+    rides = rides.where(F.col("alight_datetime") > F.col("board_datetime"))
+    occ = S.with_occupancy(rides)
+    full = F.col("onboard_before") >= F.col("seat_capacity")
+    return (occ.groupBy("route_id", "board_stop_id", F.hour("board_datetime").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("boardings"),
+                 F.avg("onboard_before").alias("mean_onboard"),
+                 F.max("onboard_before").alias("max_onboard"),
+                 F.avg(full.cast("double")).alias("full_share")))

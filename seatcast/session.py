@@ -21,8 +21,12 @@ def build_session(app_name: str = "seatcast", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
-    ``shuffle_partitions`` should be sized so one shuffle partition holds a
-    few hundred MB at the target scale; AQE coalesces small ones at runtime.
+    ``shuffle_partitions`` is the upper bound of reduce partitions: size it so
+    one partition holds a few hundred MB at the target scale (roughly total
+    shuffle bytes / 256 MB; thousands on a large cluster).  AQE coalesces
+    small partitions to the advisory size at runtime and splits skewed ones
+    in joins.  Input splits are capped at 256 MB so a scan task's decoded
+    rows fit comfortably in executor memory.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
@@ -30,6 +34,8 @@ def build_session(app_name: str = "seatcast", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(256 << 20))
+               .config("spark.sql.files.maxPartitionBytes", str(256 << 20))
                .config("spark.sql.session.timeZone", "UTC"))
     if master:
         builder = builder.master(master)

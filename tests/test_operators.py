@@ -154,3 +154,12 @@ def test_auc_with_an_extreme_outlier_score(spark):
     w = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
     df = spark.createDataFrame(rows, "y int, score double")
     assert M.roc_auc(df).first()["auc"] == pytest.approx(w / (len(pos) * len(neg)))
+
+
+def test_broadcast_only_within_the_byte_budget(spark):
+    from seatcast.functions.broadcast import broadcast_row_bound, fits_broadcast
+
+    df = spark.range(1000).select(F.col("id"), F.lit("x").alias("s"))
+    bound = broadcast_row_bound(df, 16_000)
+    assert bound < 1000 and not fits_broadcast(df, 16_000)
+    assert fits_broadcast(df.limit(bound), 16_000)
