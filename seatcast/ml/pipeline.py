@@ -35,8 +35,8 @@ MISSING_HEADWAY = -1.0
 # Columns the preparer adds (raw features as model inputs) and the indexed categoricals.
 INPUTS = {c: f"{c}_in" for c in C.FEATURES}
 INDEXED = tuple(f"{c}_idx" for c in C.CATEGORICAL_FEATURES)
-# Rows per partition while fitting: every boosting round scans the cached rows,
-# and fewer, fuller partitions cut per-task overhead.
+# Most rows per partition while fitting: every boosting round scans the cached
+# rows, so partitions spread them over all cores without tiny tasks.
 ROWS_PER_FIT_PARTITION = 250_000
 
 
@@ -150,8 +150,8 @@ def fit_model(train: DataFrame, kind: str, params: BoostParams) -> PipelineModel
 
     ``kind`` is 'A' (label ``y``) or 'B' (label ``standing_seconds``).  The
     assembled training rows are persisted while the trees are grown, since
-    every boosting round reads them again, and spread over partitions sized
-    to the data.
+    every boosting round reads them again, and spread over all cores in
+    partitions of bounded size.
     """
     prep = preparer()
     rows = prep.transform(train)
@@ -163,8 +163,10 @@ def fit_model(train: DataFrame, kind: str, params: BoostParams) -> PipelineModel
     assembled = assembler().transform(codes.transform(indexers.transform(rows))).select(
         "features", F.col(label).cast("double").alias(label))
     n = assembled.count()
-    parts = max(1, min(math.ceil(n / ROWS_PER_FIT_PARTITION),
-                       train.sparkSession.sparkContext.defaultParallelism * 4))
+    # Every core gets a share; partitions only multiply once they would exceed
+    # ROWS_PER_FIT_PARTITION rows.
+    parts = max(train.sparkSession.sparkContext.defaultParallelism,
+                math.ceil(n / ROWS_PER_FIT_PARTITION))
     prepared = assembled.repartition(parts).persist()
     try:
         trees = est.fit(prepared)

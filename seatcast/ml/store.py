@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +57,12 @@ def stored_pair(spark: SparkSession, data_dir: str, scope: str, params: BoostPar
     path = work_path(spark, "models", scope, store_key(data_dir, scope, params))
     if not path_exists(spark, f"{path}/complete/_SUCCESS"):
         train_a, train_b = frames()
-        model_a, secs_a = timed_fit(train_a, "A", params)
+        # A and B are independent: fit them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            fit_a = pool.submit(timed_fit, train_a, "A", params)
+            fit_b = pool.submit(timed_fit, train_b, "B", params)
+            (model_a, secs_a), (model_b, secs_b) = fit_a.result(), fit_b.result()
         model_a.write().overwrite().save(f"{path}/A")
-        model_b, secs_b = timed_fit(train_b, "B", params)
         model_b.write().overwrite().save(f"{path}/B")
         fits = [("A", secs_a, train_a.count()), ("B", secs_b, train_b.count())]
         spark.createDataFrame(fits, _FIT_SCHEMA).write.mode("overwrite").parquet(f"{path}/fits")
