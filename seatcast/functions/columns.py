@@ -122,3 +122,20 @@ def seeded_bucket(order_key: Column, hex_digits: int = 4) -> Column:
     count of earlier buckets plus the rank inside the bucket.
     """
     return F.conv(F.substring(order_key, 1, hex_digits), 16, 10).cast("int")
+
+
+def file_salt(key: str | Column, partition_values: int) -> Column:
+    """Spread rows of one output partition value over several writer tasks.
+
+    With ``spark.sql.shuffle.partitions`` reduce tasks and ``partition_values``
+    distinct values of the output partition column (days, months), each value
+    is split by a hash of ``key`` into about shuffle_partitions /
+    partition_values files, so no single task writes a whole day.
+    """
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions")) if spark else 200
+    salts = max(1, -(-parts // max(1, partition_values)))
+    k = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(k), F.lit(salts))

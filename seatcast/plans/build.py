@@ -99,9 +99,20 @@ def build_rows(t: Tables, taps: DataFrame, stage_path: str) -> DataFrame:
     return with_support(labelled_rides(t, rides, headways(rides)), segment_counts(rides))
 
 
+# Service days in a year: the number of output partition values the writer spreads over.
+DAYS_PER_YEAR = 366
+
+
 def write_roster(rows: DataFrame, path: str) -> DataFrame:
-    """Write roster rows as daily partitions and read them back."""
-    rows.select(*ROSTER_COLUMNS).write.mode("overwrite").partitionBy("service_date").parquet(path)
+    """Write roster rows as daily partitions and read them back.
+
+    Rows are first spread by (service day, hashed trip) so each day lands in
+    a few files written by different tasks, rather than every task writing a
+    small file for every day it holds.
+    """
+    (rows.select(*ROSTER_COLUMNS)
+     .repartition(F.col("service_date"), C.file_salt("trip_round_id", DAYS_PER_YEAR))
+     .write.mode("overwrite").partitionBy("service_date").parquet(path))
     return rows.sparkSession.read.parquet(path).select(*ROSTER_COLUMNS)
 
 

@@ -210,8 +210,9 @@ def approx_distinct_riders(spark: SparkSession, data_dir: str, rsd: float = 0.01
 def validate_card_taps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tag each distinct tap 'ok' or with the first rule it breaks.
 
-    Writes 'ok' taps to ``<out>/clean`` and the rest, with their status, to
-    ``<out>/quarantine``; returns tap_id, status, copies, first_ingest_ts.
+    Writes the taps once, partitioned by status: ``<out>/status=ok`` is the
+    clean table and the other partitions are the quarantine.  Returns
+    tap_id, status, copies, first_ingest_ts.
     """
     t = Tables(spark, data_dir)
     checked = TP.validate_taps(t.card_taps, t.rider_types)
@@ -220,22 +221,30 @@ def validate_card_taps(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def write_validated(checked: DataFrame, out: str) -> DataFrame:
-    """Write clean and quarantined taps from one pass and return the status table.
+    """Write checked taps partitioned by status and return the status table.
 
-    The checked taps are materialised once as a status-partitioned table, so
-    both outputs come from one scan; row counts per status are logged.
+    One write serves both outputs: readers of the clean table read the
+    ``status=ok`` folder, quarantine readers filter ``status != 'ok'``.
+    Row counts per status are logged.
     """
     spark = checked.sparkSession
-    staged = f"{out}/by_status"
-    checked.write.mode("overwrite").partitionBy("status").parquet(staged)
-    table = spark.read.parquet(staged)
-    table.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(f"{out}/clean")
-    table.where(F.col("status") != "ok").write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.write.mode("overwrite").partitionBy("status").parquet(out)
+    table = spark.read.parquet(out)
     counts = table.groupBy("status").count().collect()  # one row per rule: at most six rows
     log.info("validated taps per status: %s", {r["status"]: r["count"] for r in counts})
     return table.select("tap_id", "status", "copies", "first_ingest_ts")
 
 
+def clean_taps(spark: SparkSession, validated: str) -> DataFrame:
+    """Taps that passed validation, from a folder written by :func:`write_validated`."""
+    return spark.read.parquet(f"{validated.rstrip('/')}/status=ok")
+
+
+def quarantined_taps(spark: SparkSession, validated: str) -> DataFrame:
+    """Taps that broke a rule, with their status."""
+    return spark.read.parquet(validated).where(F.col("status") != "ok")
+
+
 def stop_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, boarding stop and hour: boardings, mean and peak riders
     already on board, and the share of boardings that found every seat taken.

@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from seatcast.functions.broadcast import sized_broadcast
+from seatcast.functions.columns import file_salt
 from seatcast.operators.roster import compaction_columns
 from seatcast.session import path_exists
 
 log = logging.getLogger(__name__)
 
+# Months in a year: the output partition values the writer spreads over.
+MONTHS_PER_YEAR = 12
+
 
 def is_complete_output(df_or_spark, path: str) -> bool:
     """True when ``path`` holds a finished Spark write."""
@@ -37,6 +41,8 @@ def compact(roster: DataFrame, path: str) -> int | None:
         return None
     obs = Observation("compaction")
     out = compaction_columns(roster).observe(obs, F.count(F.lit(1)).alias("rows"))
+    # Spread each month over several writer tasks (see file_salt).
+    out = out.repartition(F.col("month"), file_salt("ride_id", MONTHS_PER_YEAR))
     out.write.mode("overwrite").partitionBy("month").parquet(path)
     rows = obs.get["rows"]
     log.info("compacted roster: %d rows written to %s", rows, path)
