@@ -163,3 +163,15 @@ def test_broadcast_only_within_the_byte_budget(spark):
     bound = broadcast_row_bound(df, 16_000)
     assert bound < 1000 and not fits_broadcast(df, 16_000)
     assert fits_broadcast(df.limit(bound), 16_000)
+
+
+def test_validated_taps_split_into_clean_and_quarantine(spark, root, scratch):
+    from seatcast.plans import taps as J
+
+    d = f"{root}/odd"
+    out = f"{scratch}/validated"
+    status = J.validate_card_taps(spark, d, out)
+    counts = {r["status"]: r["count"] for r in status.groupBy("status").count().collect()}
+    assert J.clean_taps(spark, out).count() == counts.get("ok", 0)
+    assert J.quarantined_taps(spark, out).count() == sum(counts.values()) - counts.get("ok", 0)
+    assert status.select("tap_id").distinct().count() == status.count()
