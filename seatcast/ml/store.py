@@ -21,11 +21,13 @@ from seatcast.ml.training import timed_fit
 from seatcast.session import path_exists, work_path
 
 _FIT_SCHEMA = "kind string, fit_seconds double, train_rows bigint"
+# Bumped whenever the pipeline's stages change, so older stored fits are not reused.
+PIPELINE_VERSION = 3
 
 
 def store_key(data_dir: str, scope: str, params: BoostParams) -> str:
-    text = json.dumps({"data": data_dir.rstrip("/"), "scope": scope, **params.as_dict()},
-                      sort_keys=True)
+    text = json.dumps({"data": data_dir.rstrip("/"), "scope": scope, "version": PIPELINE_VERSION,
+                       **params.as_dict()}, sort_keys=True)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
