@@ -15,8 +15,8 @@ Standing time (:func:`with_standing_seconds`) follows first-come
 first-served seating: the seated riders are always the first ``C`` still on
 board, so a rider sits once fewer than ``C`` earlier riders remain, which
 happens at ``T``, the ``C``-th latest alighting time among earlier usable
-riders.  ``T`` comes from the running list of earlier alighting times; its
-length is the trip's rider count, which one vehicle run keeps small.
+riders.  ``T`` is found from hour blocks of the trip, so no list grows with
+the whole trip.
 """
 
 from __future__ import annotations
@@ -86,21 +86,46 @@ def with_standing_seconds(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_
     the rider sits at once ('N', 0 s).  Otherwise 'Y' for
     ``min(T, alight) - board`` seconds, fractions kept.  Unusable riders get
     NULL for both.  Rows with a NULL trip key are dropped.
+
+    Only the ``K`` latest alighting times of the earlier riders matter
+    (``K`` = the most seats of any ride), and the K latest of a union are
+    the K latest of the parts' K latest.  So a trip is cut into hour blocks:
+    each block keeps its K latest alighting times (an aggregate), the blocks
+    before it combine theirs (a small per-trip table), and the running list
+    per rider only spans its own block.  Work per task is bounded by the
+    riders of one trip-hour, not by the whole trip.
     """
-    rides = trips_only(rides, trip)
-    w = (Window.partitionBy(*trip).orderBy(*[F.col(c) for c in ("board_datetime",)],
-                                           F.col(rider_id))
-         .rowsBetween(Window.unboundedPreceding, -1))
-    earlier = F.collect_list(F.when(_usable(), F.col("alight_datetime"))).over(w)
-    t_free = F.try_element_at(F.sort_array(earlier, asc=False), F.col(seats).cast("int"))
+    rides = trips_only(rides, trip).withColumn("_block", F.date_trunc("hour", F.col("board_datetime")))
+    # K: the most seats any ride needs; one row.
+    k_table = F.broadcast(rides.agg(F.max(F.col(seats).cast("int")).alias("_k")))
+    rides = rides.crossJoin(k_table)
+    usable_alight = F.when(_usable(), F.col("alight_datetime"))
+
+    def latest_k(values):
+        return F.slice(F.sort_array(values, asc=False), 1, F.greatest(F.col("_k"), F.lit(1)))
+
+    blocks = (rides.groupBy(*trip, "_block", "_k")
+              .agg(latest_k(F.collect_list(usable_alight)).alias("_block_top")))
+    # One row per trip-hour: the running merge over a trip's blocks stays small.
+    before = (Window.partitionBy(*trip).orderBy("_block")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.withColumn(
+        "_prior", latest_k(F.flatten(F.collect_list("_block_top").over(before)))).select(
+        *trip, "_block", "_prior")
+    in_block = (Window.partitionBy(*trip, "_block").orderBy("board_datetime", rider_id)
+                .rowsBetween(Window.unboundedPreceding, -1))
+    labelled = rides.join(blocks, [*trip, "_block"], "left").withColumn(
+        "_earlier", F.concat(F.coalesce(F.col("_prior"), F.array().cast("array<timestamp_ntz>")),
+                             F.collect_list(usable_alight).over(in_block)))
+    t_free = F.try_element_at(F.sort_array(F.col("_earlier"), asc=False), F.col(seats).cast("int"))
     stands = t_free.isNotNull() & (t_free > F.col("board_datetime"))
     seconds = C.seconds_between(F.col("board_datetime"), F.least(t_free, F.col("alight_datetime")))
-    return (rides.withColumn("_t_free", t_free)
+    return (labelled.withColumn("_t_free", t_free)
             .withColumn("is_standing",
                         F.when(_usable(), F.when(stands, "Y").otherwise("N")))
             .withColumn("standing_seconds",
                         F.when(_usable(), F.when(stands, seconds).otherwise(F.lit(0.0))))
-            .drop("_t_free"))
+            .drop("_t_free", "_block", "_k", "_prior", "_earlier"))
 
 
 def peak_load(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_id") -> DataFrame:

@@ -95,3 +95,23 @@ def test_random_trips_match_naive_queue(spark):
 def test_null_trip_keys_are_excluded(spark):
     df = rides(spark, HAND_MADE).withColumn("vehicle_id", F.lit(None).cast("string"))
     assert S.with_standing_seconds(df).count() == 0
+
+
+def test_trips_spanning_many_hour_blocks_match_naive_queue(spark):
+    rng = random.Random(23)
+    frames, expected = [], {}
+    for trip in range(6):
+        seats = rng.choice([1, 2, 4])
+        rows = []
+        for k in range(rng.randint(20, 60)):
+            b = rng.randint(0, 5 * 3600)
+            a = None if rng.random() < 0.05 else b + rng.randint(-60, 3 * 3600)
+            rows.append((trip * 1000 + k, b, a))
+        expected.update(naive_fifo(rows, seats))
+        frames.append(rides(spark, rows, seats, f"W{trip}"))
+    df = frames[0]
+    for other in frames[1:]:
+        df = df.unionByName(other)
+    got = {r["tap_id"]: (r["is_standing"], r["standing_seconds"])
+           for r in S.with_standing_seconds(df.repartition(4)).collect()}
+    assert got == expected
