@@ -9,7 +9,9 @@ any window, so they can never form one huge partition.
 Occupancy (:func:`with_occupancy`) is an event sweep: every usable rider adds
 a +1 boarding event and a -1 alighting event, alighting first at equal
 instants, and a running sum over the trip's events gives the number already
-on board.  This is one sort per trip and linear work, with no pairs.
+on board.  The running sum is taken per trip-hour and offset by the totals
+of the trip's earlier hours, so work per task is one trip-hour, with no
+pairs.
 
 Standing time (:func:`with_standing_seconds`) follows first-come
 first-served seating: the seated riders are always the first ``C`` still on
@@ -42,6 +44,55 @@ def trips_only(rides: DataFrame, trip=TRIP_KEY) -> DataFrame:
     return rides.where(cond)
 
 
+def _event_block(t: F.Column) -> F.Column:
+    """Hour of an event as a number that grows with time; NULL times first."""
+    hour = F.year(t).cast("long") * 1000000 + F.dayofyear(t) * 100 + F.hour(t)
+    return F.coalesce(hour, F.lit(-1).cast("long"))
+
+
+def _events(rides: DataFrame, keep, trip, rider_id: str, board_delta: F.Column) -> DataFrame:
+    """One boarding event per ride and one alighting event per usable ride,
+    made in a single pass over ``rides``.  Boarding events carry the ``keep``
+    columns; alighting events carry NULL there (they are only counted)."""
+    board = F.struct(F.col("board_datetime").alias("t"), F.lit(1).alias("kind"),
+                     board_delta.alias("delta"))
+    alight = F.struct(F.col("alight_datetime").alias("t"), F.lit(0).alias("kind"),
+                      F.lit(-1).alias("delta"))
+    both = F.explode(F.array(board, F.when(_usable(), alight))).alias("_ev")
+    is_board = F.col("_ev.kind") == 1
+    return (rides.select(*trip, *keep, F.col(rider_id).alias("_rid"), both)
+            .where(F.col("_ev").isNotNull())
+            .select(*trip, *[F.when(is_board, F.col(c)).alias(c) for c in keep],
+                    F.col("_ev.t").alias("_t"), F.col("_ev.kind").alias("_kind"), "_rid",
+                    F.col("_ev.delta").alias("_delta")))
+
+
+def _running_event_sum(events: DataFrame, trip, include_current: bool) -> DataFrame:
+    """Add ``_running``: the sum of ``_delta`` over a trip's events in
+    (``_t``, ``_kind``, ``_rid``) order, up to and optionally including each event.
+
+    Computed in two levels so no window spans a whole trip: each trip-hour
+    sums its deltas (a partial aggregate), a running sum over those block
+    totals (one row per trip-hour) gives every block its offset, and the
+    window inside a block adds the block's own earlier events.  Block totals
+    are summed map-side before their shuffle, so only the events themselves
+    are shuffled in full, once, by trip-hour.
+    """
+    events = events.withColumn("_eblock", _event_block(F.col("_t")))
+    earlier_blocks = (Window.partitionBy(*trip).orderBy("_eblock")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (events.groupBy(*trip, "_eblock").agg(F.sum("_delta").alias("_block_sum"))
+               .select(*trip, "_eblock",
+                       F.coalesce(F.sum("_block_sum").over(earlier_blocks), F.lit(0))
+                       .alias("_offset")))
+    in_block = (Window.partitionBy(*trip, "_eblock").orderBy("_t", "_kind", "_rid")
+                .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
+    running = F.coalesce(F.sum("_delta").over(in_block), F.lit(0)) + F.col("_offset")
+    return (events.join(offsets, [*trip, "_eblock"])
+            .withColumn("_running", running)
+            .drop("_eblock", "_offset"))
+
+
 def with_occupancy(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_id") -> DataFrame:
     """Add ``onboard_before``: earlier usable riders still on board at boarding.
 
@@ -50,24 +101,12 @@ def with_occupancy(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_id") ->
     NULL trip key are dropped.
     """
     rides = trips_only(rides, trip)
-    boards = rides.select(
-        "*",
-        F.col("board_datetime").alias("_t"), F.lit(1).alias("_kind"),
-        F.col(rider_id).alias("_rid"),
-        F.when(_usable(), 1).otherwise(0).alias("_delta"))
-    # Alighting events carry only the trip key, time and delta.
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in rides.schema.fields
-             if f.name not in trip]
-    alights = (rides.where(_usable())
-               .select(*[F.col(k) for k in trip], *nulls,
-                       F.col("alight_datetime").alias("_t"), F.lit(0).alias("_kind"),
-                       F.col(rider_id).alias("_rid"), F.lit(-1).alias("_delta"))
-               .select(*boards.columns))
-    w = (Window.partitionBy(*trip).orderBy("_t", "_kind", "_rid")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    events = boards.unionByName(alights).withColumn(
-        "onboard_before", F.coalesce(F.sum("_delta").over(w), F.lit(0)).cast("int"))
-    return events.where(F.col("_kind") == 1).drop("_t", "_kind", "_rid", "_delta")
+    events = _events(rides, keep=[f.name for f in rides.schema.fields if f.name not in trip],
+                     trip=trip, rider_id=rider_id,
+                     board_delta=F.when(_usable(), 1).otherwise(0))
+    events = _running_event_sum(events, trip, include_current=False)
+    return (events.where(F.col("_kind") == 1)
+            .select(*rides.columns, F.col("_running").cast("int").alias("onboard_before")))
 
 
 def with_is_standing(rides: DataFrame, seats: str = "seat_capacity") -> DataFrame:
@@ -78,7 +117,8 @@ def with_is_standing(rides: DataFrame, seats: str = "seat_capacity") -> DataFram
 
 
 def with_standing_seconds(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_id",
-                          seats: str = "seat_capacity") -> DataFrame:
+                          seats: str = "seat_capacity",
+                          seat_bound: DataFrame | None = None) -> DataFrame:
     """``is_standing`` and ``standing_seconds`` under first-come first-served seating.
 
     ``T`` is the ``seats``-th latest alighting time among earlier usable
@@ -94,10 +134,15 @@ def with_standing_seconds(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_
     before it combine theirs (a small per-trip table), and the running list
     per rider only spans its own block.  Work per task is bounded by the
     riders of one trip-hour, not by the whole trip.
+
+    ``seat_bound``, when given, is a frame whose ``seats`` column holds every
+    seat count the rides can have (the table the seats were joined from);
+    ``K`` is then read from it instead of from another pass over ``rides``.
     """
     rides = trips_only(rides, trip).withColumn("_block", F.date_trunc("hour", F.col("board_datetime")))
     # K: the most seats any ride needs; one row.
-    k_table = F.broadcast(rides.agg(F.max(F.col(seats).cast("int")).alias("_k")))
+    k_source = rides if seat_bound is None else seat_bound
+    k_table = F.broadcast(k_source.agg(F.max(F.col(seats).cast("int")).alias("_k")))
     rides = rides.crossJoin(k_table)
     usable_alight = F.when(_usable(), F.col("alight_datetime"))
 
@@ -135,13 +180,8 @@ def peak_load(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_id") -> Data
     excluding alighting.  Peak load is the running event sum's maximum.
     """
     rides = trips_only(rides, trip).where(_usable())
-    ev = rides.select(*trip, F.col("board_datetime").alias("_t"), F.lit(1).alias("_kind"),
-                      F.col(rider_id).alias("_rid"), F.lit(1).alias("_delta")).unionByName(
-        rides.select(*trip, F.col("alight_datetime").alias("_t"), F.lit(0).alias("_kind"),
-                     F.col(rider_id).alias("_rid"), F.lit(-1).alias("_delta")))
-    w = (Window.partitionBy(*trip).orderBy("_t", "_kind", "_rid")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    return (ev.withColumn("_load", F.sum("_delta").over(w))
+    ev = _events(rides, keep=[], trip=trip, rider_id=rider_id, board_delta=F.lit(1))
+    return (_running_event_sum(ev, trip, include_current=True)
             .groupBy(*trip)
             .agg(F.sum(F.col("_kind")).alias("riders"),
-                 F.max("_load").cast("int").alias("peak_load")))
+                 F.max("_running").cast("int").alias("peak_load")))

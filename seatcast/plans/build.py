@@ -54,7 +54,7 @@ def labelled_rides(t: Tables, rides: DataFrame, trip_headways: DataFrame) -> Dat
     r = TP.with_holiday(r, t.holidays, "board_date")
     r = TP.with_weather(r, t.stops, t.weather_obs).drop("area_id", "observed_at")
     r = r.join(trip_headways, list(_TRIP_STOP), "left")
-    r = S.with_standing_seconds(r)
+    r = S.with_standing_seconds(r, seat_bound=t.transport_codes)
     return r.select(
         F.col("tap_id").alias("ride_id"), "service_date", "trip_round_id", "route_id",
         "board_stop_id", "alight_stop_id", "board_datetime", "weekday", "hour", "is_holiday",

@@ -126,7 +126,8 @@ def standing_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = _with_seats(_city_rides(t, ["tap_id", "vehicle_id", "depart_datetime",
                                         "board_datetime", "alight_datetime",
                                         "transport_code"]), t)
-    return S.with_standing_seconds(rides).select("tap_id", "is_standing", "standing_seconds")
+    return S.with_standing_seconds(rides, seat_bound=t.transport_codes).select(
+        "tap_id", "is_standing", "standing_seconds")
 
 
 def standing_share_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def standing_share_by_route_hour(spark: SparkSession, data_dir: str) -> DataFram
     rides = _city_rides(t, ["tap_id", "route_id", "vehicle_id", "depart_datetime",
                             "board_datetime", "alight_datetime", "transport_code"])
     rides = rides.where(F.col("alight_datetime") > F.col("board_datetime"))
-    labelled = S.with_standing_seconds(_with_seats(rides, t))
+    labelled = S.with_standing_seconds(_with_seats(rides, t), seat_bound=t.transport_codes)
     standing = F.col("is_standing") == "Y"
     return (labelled.groupBy("route_id", F.hour("board_datetime").alias("hour"))
             .agg(F.count(F.lit(1)).alias("riders"),

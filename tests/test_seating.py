@@ -115,3 +115,39 @@ def test_trips_spanning_many_hour_blocks_match_naive_queue(spark):
     got = {r["tap_id"]: (r["is_standing"], r["standing_seconds"])
            for r in S.with_standing_seconds(df.repartition(4)).collect()}
     assert got == expected
+
+
+def test_occupancy_and_peak_load_across_hour_blocks_match_counting(spark):
+    rng = random.Random(31)
+    rows = []
+    for k in range(150):
+        b = rng.randint(0, 6 * 3600)
+        a = None if rng.random() < 0.05 else b + rng.choice([0, rng.randint(-30, 4 * 3600)])
+        rows.append((k, b, a))
+    df = rides(spark, rows, seats=3).unionByName(
+        # Made-up rider with no boarding time: counted as a rider of nobody's load.
+        spark.createDataFrame([(999, "V1", T0, None, T0, 3)], SCHEMA))
+    usable = [r for r in rows if r[2] is not None and r[2] > r[1]]
+    want = {}
+    for i, b, _ in rows:
+        want[i] = sum(1 for j, bj, aj in usable if (bj, j) < (b, i) and aj > b)
+    want[999] = 0
+    got = {r["tap_id"]: r["onboard_before"] for r in S.with_occupancy(df).collect()}
+    assert got == want
+    instants = {t for r in usable for t in (r[1], r[2])}
+    peak = max(sum(1 for _, b, a in usable if b <= t < a) for t in instants)
+    (row,) = S.peak_load(df).collect()
+    assert (row["riders"], row["peak_load"]) == (len(usable), peak)
+
+
+def test_seat_bound_table_gives_the_same_labels(spark):
+    rng = random.Random(5)
+    rows = [(k, rng.randint(0, 2 * 3600), None) for k in range(80)]
+    rows = [(i, b, b + rng.randint(1, 5400)) for i, b, _ in rows]
+    df = rides(spark, rows, seats=2)
+    # Seat counts of every bus type, including larger buses than this trip.
+    bound = spark.createDataFrame([(2,), (4,), (45,)], "seat_capacity int")
+    plain = sorted(S.with_standing_seconds(df).collect())
+    bounded = sorted(S.with_standing_seconds(df, seat_bound=bound).collect())
+    assert plain == bounded
+    assert {r["is_standing"] for r in plain} == {"Y", "N"}
