@@ -177,11 +177,23 @@ def peak_load(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_id") -> Data
     """Per trip: ``riders`` and ``peak_load``, the most riders on board at once.
 
     Only usable riders count; a rider is on board from boarding up to but
-    excluding alighting.  Peak load is the running event sum's maximum.
+    excluding alighting.  Each trip-hour takes its running event sum and
+    keeps its total and its highest running value; a trip's peak is the
+    highest of (earlier hours' totals + that value) over its hours.  Events
+    are shuffled once, by trip-hour, and never joined back.
     """
     rides = trips_only(rides, trip).where(_usable())
-    ev = _events(rides, keep=[], trip=trip, rider_id=rider_id, board_delta=F.lit(1))
-    return (_running_event_sum(ev, trip, include_current=True)
+    ev = (_events(rides, keep=[], trip=trip, rider_id=rider_id, board_delta=F.lit(1))
+          .withColumn("_eblock", _event_block(F.col("_t"))))
+    in_block = (Window.partitionBy(*trip, "_eblock").orderBy("_t", "_kind", "_rid")
+                .rowsBetween(Window.unboundedPreceding, 0))
+    blocks = (ev.withColumn("_run", F.sum("_delta").over(in_block))
+              .groupBy(*trip, "_eblock")
+              .agg(F.sum("_delta").alias("_sum"), F.max("_run").alias("_max"),
+                   F.sum("_kind").alias("_riders")))
+    earlier = (Window.partitionBy(*trip).orderBy("_eblock")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (blocks.withColumn("_offset", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
             .groupBy(*trip)
-            .agg(F.sum(F.col("_kind")).alias("riders"),
-                 F.max("_running").cast("int").alias("peak_load")))
+            .agg(F.sum("_riders").alias("riders"),
+                 F.max(F.col("_offset") + F.col("_max")).cast("int").alias("peak_load")))
