@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatcast.llm import quality
+from seatcast.llm import exact_dedup, quality
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +19,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(documents(spark, data_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "ratio")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest document (largest id) of each group of equal texts stays."""
+    return exact_dedup.duplicate_groups(documents(spark, data_dir), keep_largest=True)
