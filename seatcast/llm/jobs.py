@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatcast.llm import exact_dedup, quality
+from seatcast.llm import exact_dedup, quality, simhash
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest document (largest id) of each group of equal texts stays."""
     return exact_dedup.duplicate_groups(documents(spark, data_dir), keep_largest=True)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group of near-duplicates it belongs to."""
+    return simhash.simhash_components(documents(spark, data_dir), shingle_words=3, distance=3)
