@@ -6,8 +6,14 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame with one row per docume
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seatcast.llm import exact_dedup, quality, simhash
+from seatcast.llm import exact_dedup, mixing, quality, simhash
+from seatcast.llm.staging import staged
+
+# Weight and lean of the sources' schedules, dealt to the sources in turn.
+MIX_WEIGHTS = (5, 2, 1)
+MIX_LEANS = (-0.1, 0.0, 0.5)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +35,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near-duplicates it belongs to."""
     return simhash.simhash_components(documents(spark, data_dir), shingle_words=3, distance=3)
+
+
+def mix_schedules(docs: DataFrame) -> DataFrame:
+    return mixing.rotating_schedules(docs.select("source").distinct(), MIX_WEIGHTS, MIX_LEANS)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes from each document, and when they are due."""
+    rows = staged(documents(spark, data_dir).select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
+    return mixing.training_plan(rows, mix_schedules(rows)).select(
+        "doc_id", "size", "source_size", "target", "taken", "positions")
