@@ -5,12 +5,15 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame with one row per docume
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.llm import exact_dedup, mixing, quality, simhash
+from seatcast.llm import byte_bpe, exact_dedup, mixing, quality, simhash
 from seatcast.llm.staging import staged
 
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Weight and lean of the sources' schedules, dealt to the sources in turn.
 MIX_WEIGHTS = (5, 2, 1)
 MIX_LEANS = (-0.1, 0.0, 0.5)
@@ -47,3 +50,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
     return mixing.training_plan(rows, mix_schedules(rows)).select(
         "doc_id", "size", "source_size", "target", "taken", "positions")
+
+
+def vocabulary(folder: str | None = None) -> dict[bytes, int]:
+    """The multilingual byte-level vocabulary in ``folder`` (default: TOKENIZER_DIR)."""
+    return byte_bpe.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of the bytes they decode to."""
+    ranks = vocabulary()
+    texts = documents(spark, data_dir).select("doc_id", "text")
+    encoded = byte_bpe.encode_documents(texts, ranks).drop("text")
+    return byte_bpe.decode_documents(encoded, ranks).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256)
+        .alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
