@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.llm import byte_bpe, exact_dedup, mixing, quality, simhash
+from seatcast.llm import byte_bpe, exact_dedup, language, mixing, quality, sentence_dedup, simhash
 from seatcast.llm.staging import staged
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -67,3 +67,25 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256)
         .alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def fold(folds: int) -> Column:
+    """A document's fold, from its identifier; fold 1 is held out from learning."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each document and its language spans.
+
+    Learns from two thirds of the labelled documents; ``held_out`` marks the others.
+    """
+    docs = documents(spark, data_dir)
+    model = language.train(docs.where(~F.coalesce(fold(3) == 1, F.lit(False))))
+    return language.identify(docs, model).select(
+        "doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score",
+        "spans")
+
+
+def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the sentence spans that repeat earlier ones."""
+    return sentence_dedup.drop_repeated_sentences(documents(spark, data_dir))
