@@ -20,6 +20,9 @@ from seatcast.llm.texts import SPACE, RollingHash, mix, pieces, runs, text_bytes
 SPAN = 3
 # Spans of fewer words, such as three one-word sentences, may repeat by chance.
 MIN_WORDS = 12
+# A longer sentence counts as several, cut after every so many words, so that a
+# repeated passage holds a whole span however long its sentences are.
+LONGEST = 16
 STOPS = np.zeros(256, bool)
 STOPS[np.frombuffer(b".!?", np.uint8)] = True
 
@@ -27,7 +30,8 @@ STOPS[np.frombuffer(b".!?", np.uint8)] = True
 class Sentences:
     """Sentences of several texts, as ranges of words and of bytes.
 
-    A sentence ends at a word that ends in . ! or ? and at a line break.
+    A sentence ends at a word that ends in . ! or ?, at a line break, and after
+    ``LONGEST`` words.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -40,6 +44,9 @@ class Sentences:
             last |= STOPS[data[ends - 1]]
             last[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
             last[text_ends[text_ends >= 0]] = True
+            word = np.arange(len(starts))
+            first = np.maximum.accumulate(np.where(np.concatenate(([True], last[:-1])), word, 0))
+            last |= (word - first) % LONGEST == LONGEST - 1
         self.word_ends = np.flatnonzero(last) + 1
         self.word_starts = np.concatenate(([0], self.word_ends[:-1])) if len(
             self.word_ends) else self.word_ends

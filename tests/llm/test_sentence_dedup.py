@@ -12,6 +12,9 @@ def plain(rows, span=3, least=4):
     """Sentences that stay in each document."""
     split = {i: [s for line in (t or "").split("\n") for s in re.findall(
         r"\S.*?[.!?]+(?=\s|$)|\S.*?$", line)] for i, t in rows}
+    for i, sentences in split.items():
+        words = [s.split() for s in sentences]
+        split[i] = [" ".join(w[k:k + 16]) for w in words for k in range(0, len(w), 16)]
     seen, gone = set(), set()
     for i in sorted(split):
         for k in range(len(split[i]) - span + 1):
