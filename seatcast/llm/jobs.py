@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.llm import byte_bpe, exact_dedup, language, mixing, quality, sentence_dedup, simhash
+from seatcast.llm import byte_bpe, exact_dedup, language, mixing, quality, repeats, sentence_dedup, simhash
 from seatcast.llm.staging import staged
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -89,3 +89,13 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the sentence spans that repeat earlier ones."""
     return sentence_dedup.drop_repeated_sentences(documents(spark, data_dir))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without strings of 200 bytes that also start elsewhere."""
+    cut = repeats.drop_repeated_strings(documents(spark, data_dir), length=200)
+    spans = F.col("removed")
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        spans)
