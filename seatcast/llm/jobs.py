@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.llm import byte_bpe, exact_dedup, language, mixing, quality, repeats, sentence_dedup, simhash
+from seatcast.llm import byte_bpe, exact_dedup, language, mixing, personal_data, ppm, quality, repeats, sentence_dedup, simhash
 from seatcast.llm.staging import staged
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -99,3 +99,28 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
         spans)
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document under a PPM model and under word counts.
+
+    Learns from four fifths of the documents; ``held_out`` marks the others.
+    """
+    docs = documents(spark, data_dir)
+    held_out = F.coalesce(fold(5) == 1, F.lit(False))
+    return ppm.ppm_scores(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+        "score")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in each document, with terms that reveal it."""
+    found = personal_data.find_personal_data(documents(spark, data_dir))
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter("found", lambda s: s["rank"] == rank)).cast("long")
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.PATTERNS)]
+    everything = F.array_sort(F.concat("found", "terms"))
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.described(F.col("found")).cast("binary"), 256)
+        .alias("base_sha256"), personal_data.described(everything).alias("spans"))
