@@ -30,10 +30,10 @@ from seatcast.llm.texts import RollingHash, pieces, runs
 
 ORDER = 5
 END = b"\n"
-HEAD = 1 << 20
 SLOT_BITS = 22
 MERGE_AT = 3_000_000
 WINDOW, WORD = 0, 1
+HEAD = {WINDOW: 1 << 19, WORD: 1 << 18}
 
 
 class Stream:
@@ -268,14 +268,15 @@ def ppm_scores(docs: DataFrame, learn: Column) -> DataFrame:
         .unionAll(words.select("kind", "key", "seen", (F.col("learned") > 0).alias("known"),
                                base(F.col("learned")).alias("score"))), "ppm-scores")
 
-    # The lowest power of two such that at most HEAD keys are seen as often.
-    sizes = scored.groupBy("kind", F.floor(F.log2("seen")).alias("power")).count().toPandas()
+    # The lowest of a row of bounds such that at most HEAD keys are seen as often.
+    power = F.floor(8 * F.log2("seen"))
+    sizes = scored.groupBy("kind", power.alias("power")).count().toPandas()
     heads = {}
     for kind in (WINDOW, WORD):
         part = sizes[sizes["kind"] == kind].sort_values("power", ascending=False)
-        fits = part["power"][part["count"].cumsum() <= HEAD]
-        least = 2 ** int(fits.min()) if len(fits) else 1 << 62
-        heads[kind] = Head(scored.where((F.col("kind") == kind) & (F.col("seen") >= least))
+        fits = part["power"][part["count"].cumsum() <= HEAD[kind]]
+        least = int(fits.min()) if len(fits) else 1 << 10
+        heads[kind] = Head(scored.where((F.col("kind") == kind) & (power >= least))
                            .select("key", "score", "known").toPandas())
 
     rows = staged(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(

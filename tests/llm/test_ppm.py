@@ -46,7 +46,7 @@ class PlainPpm:
 
 @pytest.mark.parametrize("head", [1 << 20, 3])
 def test_scores_equal_a_plain_trie(docs, monkeypatch, head):
-    monkeypatch.setattr(ppm, "HEAD", head)
+    monkeypatch.setattr(ppm, "HEAD", {ppm.WINDOW: head, ppm.WORD: head})
     rng = random.Random(3)
     texts = [None, "", " \n", "É é漢 A\U0001F600", "the the THE", "x" * 5000]
     texts += [" ".join("".join(rng.choices("abé", k=rng.randrange(1, 5))) for _ in range(
