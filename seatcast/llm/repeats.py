@@ -52,7 +52,11 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     hashes = RollingHash.of_bytes(data)
     at = np.arange(len(data) - GRAM + 1)
     grams = hashes.slices(at, at + GRAM)
-    least = np.pad(sliding(np.minimum, grams, width), width - 1)
+    least = sliding(np.minimum, grams, width)
+    for end in bounds[1:-1]:
+        # Strings that would cross into the next text pick nothing.
+        least[max(0, end - length + 1):end] = 0
+    least = np.pad(least, width - 1)
     at = np.flatnonzero(sliding(np.maximum, least, width) == grams)
     text = np.searchsorted(bounds, at, side="right") - 1
     start = np.maximum(bounds[text], at + GRAM - length)
@@ -225,16 +229,20 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     found = staged(texts.select("row", "text").mapInArrow(
         _find_anchors(length), "row long, at int, gram long, around long"), "anchors")
+    # Most anchors occur once and are done with here.
+    often = found.groupBy("gram").count().where("count > 1").select("gram")
+    shared = staged(found.join(often, "gram"), "shared-anchors")
     # Any one anchor of a group will do; staging settles which.
-    alike = staged(found.groupBy("gram", "around").agg(
+    alike = staged(shared.groupBy("gram", "around").agg(
         F.count("*").alias("n"), F.first("row").alias("row"), F.first("at").alias("at")),
         "surroundings")
-    entire = found.join(alike.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
+    entire = shared.join(alike.where("n > 1").select("gram", "around"), ["gram", "around"]).select(
         "row", (F.col("at") + GRAM - length).alias("start"), (F.col("at") + length).alias("end"))
     parting = alike.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
     wanted = alike.join(parting, "gram").groupBy("row").agg(
         F.collect_list(F.struct("at", "gram")).alias("wanted"))
-    edges = (texts.join(wanted, "row").select("row", "text", "wanted")
+    # With the same columns as in the last join, so that texts are shuffled once for both.
+    edges = (texts.join(wanted, "row").select("row", "doc_id", "text", "wanted")
              .mapInArrow(_surroundings(length),
                          "row long, at int, gram long, before binary, after binary")
              .repartition("gram").sortWithinPartitions("gram", "after")
