@@ -106,7 +106,7 @@ def is_vulnerable(code: str = "usertype_code") -> Column:
     return F.coalesce(F.col(code).isin(*VULNERABLE_CODES), F.lit(False))
 
 
-def seeded_order_key(seed: int, key: str = "ride_id") -> Column:
+def seeded_order_key(seed: int | str, key: str = "ride_id") -> Column:
     """Repeatable pseudo-random sort key of a row: md5 of seed and key.
 
     It depends only on the seed and the key value, never on partitioning,

@@ -52,7 +52,7 @@ def class_quotas(counts: DataFrame, fraction: float, cls: str = "_cls") -> DataF
             .select(cls, "n", "quota"))
 
 
-def quota_split(df: DataFrame, fraction: float = 0.2, seed: int = 42, cls: str | None = None,
+def quota_split(df: DataFrame, fraction: float = 0.2, seed: int | str = 42, cls: str | None = None,
                 key: str = "ride_id", out: str = "is_valid") -> DataFrame:
     """Seeded exact-quota split; stratified by ``cls`` when given.
 

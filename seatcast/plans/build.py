@@ -160,11 +160,14 @@ def relabel_with_late_taps(t: Tables, existing: DataFrame, late: DataFrame, all_
     fresh = (H.vehicle_headways(group_rides).withColumn("_arr_day", F.to_date("arrival"))
              .join(sized_broadcast(touched.withColumnRenamed("_day", "_arr_day")),
                    ["route_id", "board_stop_id", "_arr_day"], "left_semi")
-             .select(*_TRIP_STOP, F.col("headway_sec").cast("float").alias("_new_headway")))
+             .select(*_TRIP_STOP, F.col("headway_sec").cast("float").alias("_new_headway"),
+                     F.lit(True).alias("_recomputed")))
 
-    new_rows = labelled_rides(t, rides, fresh.withColumnRenamed("_new_headway", "headway_sec"))
+    new_rows = labelled_rides(t, rides, fresh.drop("_recomputed").withColumnRenamed(
+        "_new_headway", "headway_sec"))
     carried = kept_rows.drop(SUPPORT_COLUMN).join(fresh, list(_TRIP_STOP), "left").withColumn(
-        "headway_sec", F.coalesce(F.col("_new_headway"), F.col("headway_sec"))).drop("_new_headway")
+        "headway_sec", F.when(F.col("_recomputed"), F.col("_new_headway")).otherwise(
+            F.col("headway_sec"))).drop("_new_headway", "_recomputed")
     merged = carried.unionByName(new_rows.select(*carried.columns))
 
     segments = (old_rows.select(*C.SEGMENT_KEY).unionByName(new_rows.select(*C.SEGMENT_KEY))

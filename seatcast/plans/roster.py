@@ -73,11 +73,15 @@ def stratified_split(spark: SparkSession, data_dir: str, fraction: float = 0.2,
 
 def random_standing_split(spark: SparkSession, data_dir: str, fraction: float = 0.2,
                           seed: int = 42) -> DataFrame:
-    """Seeded 80/20 split of standing rows for the seconds model."""
+    """Seeded 80/20 split of standing rows for the seconds model.
+
+    The order of rows also hashes the split's name, so that rides held out here are
+    not those that the class split holds out.
+    """
     rows = (R.drop_unalighted(Tables(spark, data_dir).roster)
             .where((F.col("is_standing") == "Y") & F.col("standing_seconds").isNotNull())
             .select("ride_id", "standing_seconds"))
-    return SP.quota_split(rows, fraction, seed).select("ride_id", "standing_seconds", "is_valid")
+    return SP.quota_split(rows, fraction, f"standing:{seed}").select("ride_id", "standing_seconds", "is_valid")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ WITH r AS (
   LEFT JOIN transport_codes c ON c.transport_code = t.transport_code
   WHERE t.transport_code IN ('105', '151', '115', '120', '121', '122')
     AND t.vehicle_id IS NOT NULL AND t.depart_datetime IS NOT NULL
-    AND t.alight_datetime > t.board_datetime
 ), o AS (
   SELECT i.route_id, i.board_stop_id, hour(i.board_datetime) AS hour, i.seat_capacity,
          (SELECT count(*) FROM r j

@@ -256,7 +256,6 @@ def stop_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = _with_seats(_city_rides(t, ["tap_id", "route_id", "board_stop_id", "vehicle_id",
                                         "depart_datetime", "board_datetime", "alight_datetime",
                                         "transport_code"]), t)
-    rides = rides.where(F.col("alight_datetime") > F.col("board_datetime"))
     occ = S.with_occupancy(rides)
     full = F.col("onboard_before") >= F.col("seat_capacity")
     return (occ.groupBy("route_id", "board_stop_id", F.hour("board_datetime").alias("hour"))

@@ -23,9 +23,6 @@ from seatcast.operators import taps as TP
 from seatcast.plans.serving import score_requests
 from seatcast.sources.tables import SCAN_REQUESTS
 
-# How long a retried scan may trail its first copy and still be dropped.
-RETRY_WINDOW = "1 day"
-
 
 def request_stream(spark: SparkSession, folder: str, pattern: str = "scan_requests*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,17 +33,19 @@ def request_stream(spark: SparkSession, folder: str, pattern: str = "scan_reques
     return reader.parquet(folder)
 
 
+def unique_requests(requests: DataFrame) -> DataFrame:
+    """Each request once, however late it or its retries arrive.
+
+    There is no watermark, as that would drop late requests.  The state holds every
+    request id, so a long-running stream should keep it in RocksDB.
+    """
+    return requests.dropDuplicates(["request_id"])
+
+
 def scored_request_stream(requests: DataFrame, holidays: DataFrame, support: DataFrame,
-                          model_a: PipelineModel, model_b: PipelineModel,
-                          retry_window: str = RETRY_WINDOW) -> DataFrame:
+                          model_a: PipelineModel, model_b: PipelineModel) -> DataFrame:
     """Streaming (request_id, proba, seconds, support, risk_level)."""
-    # Watermarks need a TIMESTAMP; the local arrival time read as one is
-    # monotone in it, which is all event-time tracking uses.
-    unique = (requests.withColumn("_event_time", F.col("requested_at").cast("timestamp"))
-              .withWatermark("_event_time", retry_window)
-              .dropDuplicatesWithinWatermark(["request_id"])
-              .drop("_event_time"))
-    rows = (unique.withColumn("weekday", C.weekday_label("board_datetime"))
+    rows = (unique_requests(requests).withColumn("weekday", C.weekday_label("board_datetime"))
             .withColumn("hour", F.hour("board_datetime").cast("tinyint"))
             .withColumn("board_date", F.to_date("board_datetime")))
     rows = TP.with_holiday(rows, holidays, "board_date")

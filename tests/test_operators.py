@@ -175,3 +175,12 @@ def test_validated_taps_split_into_clean_and_quarantine(spark, root, scratch):
     assert J.clean_taps(spark, out).count() == counts.get("ok", 0)
     assert J.quarantined_taps(spark, out).count() == sum(counts.values()) - counts.get("ok", 0)
     assert status.select("tap_id").distinct().count() == status.count()
+
+
+def test_the_two_random_splits_are_independent(spark, root):
+    from seatcast.plans import roster
+
+    held = [split(spark, f"{root}/sf0.1").where("is_valid").select("ride_id").distinct()
+            for split in (roster.random_standing_split, roster.stratified_split)]
+    share = held[0].join(held[1], "ride_id").count() / held[0].count()
+    assert 0.15 < share < 0.25

@@ -12,6 +12,7 @@ from seatcast.plans import build as B
 from seatcast.plans import serving as SV
 from seatcast.plans import streams as ST
 from seatcast.sources.tables import Tables
+from seatcast.streaming import requests as SR
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +81,17 @@ def test_built_labels_agree_with_seat_jobs(spark, root):
     for k, (s, secs) in direct.items():
         assert built[k][0] == s
         assert (secs is None and built[k][1] is None) or built[k][1] == pytest.approx(secs, rel=1e-6)
+
+
+def test_late_requests_in_many_files_are_all_scored_once(spark, root, scratch):
+    requests = spark.read.parquet(f"{root}/odd/scan_requests.parquet")
+    ids = requests.select("request_id").distinct()
+    # The newest requests come first, so all others arrive very late.
+    requests.orderBy("requested_at", ascending=False).coalesce(1).write.option(
+        "maxRecordsPerFile", requests.count() // 4 + 1).parquet(f"{scratch}/in")
+    stream = SR.request_stream(spark, f"{scratch}/in", "*.parquet", max_files_per_trigger=1)
+    for _ in range(2):  # the second start adds nothing
+        SR.start_request_scoring(SR.unique_requests(stream), f"{scratch}/out",
+                                 f"{scratch}/state").awaitTermination()
+        out = spark.read.parquet(f"{scratch}/out")
+        assert out.count() == ids.count() == out.select("request_id").distinct().count()
