@@ -15,10 +15,10 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -31,7 +31,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 ALPHABET = "".join(chr(0x100 + b) for b in range(256))
 NORMAL, UNKNOWN = 1, 2
 # Pre-tokens whose ids a task remembers.
-CACHED = 250_000
+CACHED = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -86,42 +86,50 @@ class ByteBpe:
 
     @cached_property
     def _by_rank(self) -> np.ndarray:
-        return np.array(sorted(self.ranks.values()), np.int64)
+        return np.array(sorted(self.ranks.values()), np.int32)
 
     @cached_property
-    def _tokens(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
+    def _tokens(self) -> pa.Array:
+        """The byte string of each id; NULL where the vocabulary skips an id."""
+        tokens = [None] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            tokens[rank] = token
+        return pa.array(tokens, pa.binary())
 
     @cached_property
-    def _cut(self) -> dict[str, list[int]]:
-        """Ids of pre-tokens met so far."""
+    def _cut(self) -> dict[str, bytes]:
+        """Ids of pre-tokens met so far, four bytes each."""
         return {}
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
+    def encode_all(self, texts: list[str]) -> pa.ListArray:
         """Ids of each text; every match of the split pattern is encoded by itself."""
         split, cut = regex.compile(SPLIT).findall, self._cut
         parts = [split(text) for text in texts]
-        new = sorted({p for found in parts for p in found if p not in cut})
-        if len(cut) + len(new) > CACHED:
+        met = set().union(*parts)
+        if len(cut) + len(met) > CACHED:
             cut.clear()
-            new = sorted({p for found in parts for p in found})
         to_cut = []
-        for part in new:
+        for part in met.difference(cut):
             data = part.encode()
             # A pre-token that is a token stays whole, whatever its merges would give.
             if data in self.ranks:
-                cut[part] = [self.ranks[data]]
+                cut[part] = np.int32(self.ranks[data]).tobytes()
             else:
                 to_cut.append((part, mapped(data)))
         for i in range(0, len(to_cut), 10_000):
             some = to_cut[i:i + 10_000]
             for (part, _), ids in zip(some, self._model.encode([m for _, m in some], num_threads=1),
                                       strict=True):
-                cut[part] = self._by_rank[ids].tolist()
-        return [list(chain.from_iterable(map(cut.__getitem__, found))) for found in parts]
+                cut[part] = self._by_rank[ids].tobytes()
+        found = [b"".join(map(cut.__getitem__, part)) for part in parts]
+        bounds = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(found), np.int32))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, ids))
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; none for NULL."""
+        bounds = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()], dtype=np.int32)
+        tokens = pa.ListArray.from_arrays(bounds, self._tokens.take(ids.flatten()))
+        return pc.binary_join(tokens, b"")
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -134,11 +142,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             ids = bpe.encode_all([t or "" for t in piece.column("text").to_pylist()])
-            bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, bounds[-1])
-            yield pa.RecordBatch.from_arrays(
-                [*piece.columns, pa.ListArray.from_arrays(bounds, flat)],
-                names=[*piece.schema.names, "token_ids"])
+            yield pa.RecordBatch.from_arrays([*piece.columns, ids],
+                                             names=[*piece.schema.names, "token_ids"])
     return docs.mapInArrow(run, with_columns(docs, "token_ids array<int>"))
 
 
@@ -150,7 +155,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                decoded = [bpe.decode(ids or []) for ids in part.column("token_ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())],
+                decoded = bpe.decode_all(part.column("token_ids"))
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded],
                                                  names=[*part.schema.names, "decoded"])
     return encoded.mapInArrow(run, with_columns(encoded, "decoded binary"))

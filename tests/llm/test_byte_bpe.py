@@ -32,8 +32,8 @@ def test_ids_equal_tiktoken_on_odd_text(ranks):
     texts += [t.decode() for t in ranks if t.isascii()]
     bpe = byte_bpe.ByteBpe(ranks)
     got = bpe.encode_all(texts)
-    assert got == peer(ranks).encode_ordinary_batch(texts, num_threads=1)
-    assert [bpe.decode(ids).decode() for ids in got] == texts
+    assert got.to_pylist() == peer(ranks).encode_ordinary_batch(texts, num_threads=1)
+    assert [data.decode() for data in bpe.decode_all(got).to_pylist()] == texts
 
 
 def test_documents_round_trip(spark, root, ranks):
