@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from seatcast.ml.pipeline import BoostParams
 from seatcast.ml.training import timed_fit
 from seatcast.session import path_exists, work_path
+from seatcast.sources.tables import table_version
 
 _FIT_SCHEMA = "kind string, fit_seconds double, train_rows bigint"
 # Bumped whenever the pipeline's stages change, so older stored fits are not reused.
 PIPELINE_VERSION = 3
 
 
-def store_key(data_dir: str, scope: str, params: BoostParams) -> str:
-    text = json.dumps({"data": data_dir.rstrip("/"), "scope": scope, "version": PIPELINE_VERSION,
+def store_key(data_dir: str, data_version: int, scope: str, params: BoostParams) -> str:
+    text = json.dumps({"data": data_dir.rstrip("/"), "data_version": data_version, "scope": scope,
+                       "version": PIPELINE_VERSION,
                        **params.as_dict()}, sort_keys=True)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
@@ -55,8 +57,10 @@ class StoredPair:
 def stored_pair(spark: SparkSession, data_dir: str, scope: str, params: BoostParams,
                 frames: Callable[[], tuple[DataFrame, DataFrame]]) -> StoredPair:
     """Load the pair for (data, scope, params), fitting and saving it first if
-    needed.  ``frames`` returns (rows for A, rows for B)."""
-    path = work_path(spark, "models", scope, store_key(data_dir, scope, params))
+    needed, as when the roster's files have changed.  ``frames`` returns (rows
+    for A, rows for B)."""
+    version = table_version(spark, data_dir, "roster")
+    path = work_path(spark, "models", scope, store_key(data_dir, version, scope, params))
     if not path_exists(spark, f"{path}/complete/_SUCCESS"):
         train_a, train_b = frames()
         # A and B are independent: fit them as concurrent Spark jobs.

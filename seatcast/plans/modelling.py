@@ -14,6 +14,7 @@ passed to any job.
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -153,6 +154,18 @@ def _gains(spark: SparkSession, path: str, model: str) -> dict:
     return {r["feature"]: r["gain"] for r in TR.gain_importance(spark, path, model).collect()}
 
 
+def validation_metrics(model_a: PipelineModel, model_b: PipelineModel, valid_a: DataFrame,
+                       valid_b: DataFrame) -> DataFrame:
+    """One row: AUC and accuracy of model A, MAE and RMSE of model B."""
+    scored_a = TR.score_proba(model_a, valid_a, keep=("y",)).withColumn(
+        "pred", (F.col("predicted") == "Y").cast("int"))
+    scored_b = TR.score_seconds(model_b, valid_b, keep=("standing_seconds",))
+    return (M.roc_auc(scored_a, "y", "proba").select("auc")
+            .crossJoin(M.accuracy(scored_a, "y", "pred").select("accuracy"))
+            .crossJoin(M.mae(scored_b, "standing_seconds", "seconds").select("mae"))
+            .crossJoin(M.rmse(scored_b, "standing_seconds", "seconds").select("rmse")))
+
+
 def train_holdout_models(spark: SparkSession, data_dir: str, max_rounds: int = 60,
                          patience: int = TR.PATIENCE, run_label: str = "holdout") -> DataFrame:
     """Train both models before December, stop early on December, evaluate,
@@ -163,19 +176,16 @@ def train_holdout_models(spark: SparkSession, data_dir: str, max_rounds: int = 6
     curves = (TR.learning_curve(pair.a, "A", train_a, valid_a)
               .unionByName(TR.learning_curve(pair.b, "B", train_b, valid_b)))
     best = {r["model"]: r["best_round"] for r in TR.early_stop(curves, patience).collect()}
+    start = time.perf_counter()
     model_a = TR.truncated(pair.a, best["A"], train_a, "A", params)
+    refitted_a = time.perf_counter()
     model_b = TR.truncated(pair.b, best["B"], train_b, "B", params)
+    refitted_b = time.perf_counter()
     out = fresh_path(spark, "holdout_models")
     model_a.write().overwrite().save(f"{out}/A")
     model_b.write().overwrite().save(f"{out}/B")
 
-    scored_a = TR.score_proba(model_a, valid_a, keep=("y",)).withColumn(
-        "pred", (F.col("predicted") == "Y").cast("int"))
-    scored_b = TR.score_seconds(model_b, valid_b, keep=("standing_seconds",))
-    result = (M.roc_auc(scored_a, "y", "proba").select("auc")
-              .crossJoin(M.accuracy(scored_a, "y", "pred").select("accuracy"))
-              .crossJoin(M.mae(scored_b, "standing_seconds", "seconds").select("mae"))
-              .crossJoin(M.rmse(scored_b, "standing_seconds", "seconds").select("rmse"))
+    result = (validation_metrics(model_a, model_b, valid_a, valid_b)
               .crossJoin(train_a.agg(F.count(F.lit(1)).alias("train_rows_a")))
               .crossJoin(valid_a.agg(F.count(F.lit(1)).alias("valid_rows_a")))
               .crossJoin(train_b.agg(F.count(F.lit(1)).alias("train_rows_b")))
@@ -187,8 +197,10 @@ def train_holdout_models(spark: SparkSession, data_dir: str, max_rounds: int = 6
                **{k: row[k] for k in ("train_rows_a", "valid_rows_a", "train_rows_b", "valid_rows_b",
                                       "auc", "accuracy", "mae", "rmse")},
                trees_a=best["A"], trees_b=best["B"],
-               fit_seconds_a=pair.fit_seconds["A"], fit_seconds_b=pair.fit_seconds["B"],
-               gains_a=_gains(spark, pair.path_a, "A"), gains_b=_gains(spark, pair.path_b, "B"))
+               # The search for the best round and the refit to it.
+               fit_seconds_a=pair.fit_seconds["A"] + refitted_a - start,
+               fit_seconds_b=pair.fit_seconds["B"] + refitted_b - refitted_a,
+               gains_a=_gains(spark, f"{out}/A", "A"), gains_b=_gains(spark, f"{out}/B", "B"))
     return result.select("train_rows_a", "valid_rows_a", "train_rows_b", "valid_rows_b",
                          "auc", "accuracy", "mae", "rmse")
 
@@ -209,22 +221,23 @@ def train_deploy_models(spark: SparkSession, data_dir: str, params: BoostParams
                                       "trees_b int, fit_seconds_a double, fit_seconds_b double")
 
 
-def parameter_sweep(spark: SparkSession, data_dir: str, grid=SWEEP_GRID) -> DataFrame:
+def parameter_sweep(spark: SparkSession, data_dir: str, grid=SWEEP_GRID,
+                    runs: str | None = None) -> DataFrame:
     """Fit both models for every (rounds, depth) point on one temporal split,
-    rank by validation AUC and append one run record per point."""
+    rank by validation AUC and append one run record per point to ``runs``."""
     train_a, valid_a, train_b, valid_b = TR.temporal_frames(Tables(spark, data_dir).roster)
     results = []
     for rounds, depth in grid:
         params = _params(rounds, depth, TRAIN_PARAMS.learning_rate)
         pair = training_pair(spark, data_dir, params)
-        auc = M.roc_auc(TR.score_proba(pair.a, valid_a, keep=("y",)), "y", "proba").first()["auc"]
-        mae = M.mae(TR.score_seconds(pair.b, valid_b, keep=("standing_seconds",)),
-                    "standing_seconds", "seconds").first()["mae"]
-        append_run(spark, runs_path(spark), run_label="sweep", run_kind="sweep", dataset=data_dir,
+        metrics = validation_metrics(pair.a, pair.b, valid_a, valid_b).first().asDict()
+        append_run(spark, runs or runs_path(spark), run_label="sweep", run_kind="sweep", dataset=data_dir,
                    params=params.as_dict(), split_type="temporal", temporal_cutoff=C.TEMPORAL_CUTOFF,
-                   auc=auc, mae=mae, trees_a=rounds, trees_b=rounds,
+                   **metrics, trees_a=rounds, trees_b=rounds,
+                   train_rows_a=pair.train_rows["A"], train_rows_b=pair.train_rows["B"],
+                   valid_rows_a=valid_a.count(), valid_rows_b=valid_b.count(),
                    fit_seconds_a=pair.fit_seconds["A"], fit_seconds_b=pair.fit_seconds["B"])
-        results.append((rounds, depth, auc, mae))
+        results.append((rounds, depth, metrics["auc"], metrics["mae"]))
     table = spark.createDataFrame(results, "num_trees int, max_depth int, auc double, mae double")
     # One row per grid point.
     rank = F.dense_rank().over(Window.orderBy(F.col("auc").desc_nulls_last()))

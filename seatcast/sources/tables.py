@@ -10,6 +10,7 @@ a data folder; daily roster deliveries can also be read from a folder of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _TS, _D = T.StringType(), T.LongType(), T.TimestampNTZType(), T.DateType()
@@ -73,6 +74,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> int:
+    """A number that changes when the table's files do.  Lists them without reading them."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(table_path(data_dir, name)))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 class Tables:
     """Lazy access to the input tables of one data folder.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from seatcast.ml import training as TR
 from seatcast.plans import modelling as JM
-from seatcast.sources.tables import Tables
+from seatcast.sources.runs import append_run, compare_runs, read_runs
+from seatcast.sources.tables import Tables, table_version
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +85,33 @@ def test_holdout_laws(spark, data):
     mae_mean = valid_b.agg(F.avg(F.abs(F.col("standing_seconds") - mean))).first()[0]
     assert r["auc"] > 0.6
     assert r["mae"] < mae_mean
+    run = (read_runs(spark, JM.runs_path(spark)).where("run_kind = 'holdout'")
+           .orderBy(F.desc("run_ts")).first())
+    assert (run["auc"], run["mae"]) == (r["auc"], r["mae"])
+    # The recorded gains are those of a model with as many rounds as were kept.
+    kept = JM.training_pair(spark, data, JM._params(run["trees_a"], JM.TRAIN_PARAMS.max_depth,
+                                                    JM.TRAIN_PARAMS.learning_rate))
+    assert run["gains_a"] == pytest.approx(JM._gains(spark, kept.path_a, "A"))
+
+
+def test_runs_are_ranked_and_compared_with_the_run_before(spark, scratch):
+    # Made-up metrics for the test; the second run has no validation.
+    for i, (auc, mae) in enumerate([(0.6, 200.0), (None, None), (0.75, 190.0), (0.6, 195.0)]):
+        append_run(spark, scratch + "/runs", run_id=f"r{i}", params={"rounds": 10 * i}, auc=auc, mae=mae)
+    got = compare_runs(read_runs(spark, scratch + "/runs")).orderBy("run_id").collect()
+    assert [r["num_trees"] for r in got] == [0, 10, 20, 30]
+    assert [r["auc_rank"] for r in got] == [2, None, 1, 2]
+    assert [r["auc_change"] for r in got] == [None, None, pytest.approx(0.15), pytest.approx(-0.15)]
+    assert [r["mae_change"] for r in got] == [None, None, -10.0, 5.0]
+
+
+def test_changed_roster_files_are_noticed(spark, data, scratch):
+    roster = Tables(spark, data).roster
+    roster.limit(10).write.parquet(f"{scratch}/roster.parquet")
+    before = table_version(spark, scratch, "roster")
+    assert before == table_version(spark, scratch, "roster")
+    roster.limit(5).write.mode("append").parquet(f"{scratch}/roster.parquet")
+    assert before != table_version(spark, scratch, "roster")
 
 
 def test_two_stage_zero_below_threshold(spark, data):

@@ -16,7 +16,7 @@ from tests.oracle import assert_same_rows, duckdb_frame
 
 JOB_MODULES = ("seatcast.plans.taps", "seatcast.plans.roster", "seatcast.plans.reports",
                "seatcast.plans.serving", "seatcast.plans.build",
-               "seatcast.plans.modelling")
+               "seatcast.plans.modelling", "seatcast.plans.monitoring")
 
 
 def job(name):
