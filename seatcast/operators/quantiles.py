@@ -2,16 +2,12 @@
 
 Spark's exact ``percentile`` keeps every value of a group in one buffer, which
 for a whole-table quantile means one task holding the column.  The exact
-quantiles here are found by selection instead (see
-:mod:`seatcast.operators.ranking`):
+quantiles here take two passes instead:
 
-1. count the values and cut their span into ranges, then each range into
-   sub-ranges (hash aggregates; both tables are small);
-2. running totals over ranges, then over the sub-ranges of the ranges that
-   hold a wanted rank, locate the sub-range holding each rank;
-3. only the values inside those sub-ranges are grouped by value and ranked.
-
-Every step is an aggregation or a join with a small table.
+1. an approximate quantile on either side of each wanted one gives a narrow
+   range of values that must hold it;
+2. values inside those ranges are counted one by one, those between the ranges
+   only as a whole, and running totals find the wanted ranks.
 """
 
 from __future__ import annotations
@@ -21,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatcast.operators.ranking import with_buckets
-
+# Approximate ranks are within n / ACCURACY of the exact ones.
+ACCURACY = 20_000
 
 def _values(df: DataFrame, col: str) -> DataFrame:
     v = F.col(col).cast("double")
@@ -37,55 +33,42 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
     interpolated at 0-based position q * (n - 1).  NULL when n is 0.
     """
     names = list(names or [f"q{i}" for i in range(len(qs))])
-    vb = with_buckets(_values(df, col), "v")
-    stats = vb.agg(F.count(F.lit(1)).alias("n"))
-
-    # Wanted ranks: floor and ceiling of each interpolation position.
-    targets = stats.select(
-        "n", F.explode(F.array(*[
-            F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(qs)
-        ])).alias("t")).select("n", "t.qi", "t.q")
-    pos = F.col("q") * (F.col("n") - 1)
-    targets = (targets.where(F.col("n") > 0)
-               .withColumn("pos", pos)
-               .withColumn("r0", F.floor(pos).cast("bigint"))
-               .withColumn("r1", F.least(F.floor(pos).cast("bigint") + 1, F.col("n") - 1)))
-    ranks = F.broadcast(targets.select(F.explode(F.array("r0", "r1")).alias("r")).distinct())
-
-    def within(counts, part, order, count_col):
-        run = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return counts.withColumn("start", F.coalesce(F.sum(count_col).over(run), F.lit(0)))
-
-    def holds(offset):
-        return (F.col("r") >= offset + F.col("start")) & (F.col("r") < offset + F.col("start") + F.col("c"))
-
-    # Level 1: ranges over the whole span (at most BUCKETS rows).
-    c1 = within(vb.groupBy("_b1").agg(F.count(F.lit(1)).alias("c")), [], "_b1", "c")
-    at1 = ranks.join(F.broadcast(c1), holds(F.lit(0))).select("r", "_b1", F.col("start").alias("o1"))
-    # Level 2: sub-ranges of the ranges holding a wanted rank.
-    wanted1 = F.broadcast(at1.select("_b1").distinct())
-    c2 = within(vb.join(wanted1, "_b1", "left_semi").groupBy("_b1", "_b2")
-                .agg(F.count(F.lit(1)).alias("c")), ["_b1"], "_b2", "c")
-    at2 = (at1.join(F.broadcast(c2), "_b1").where(holds(F.col("o1")))
-           .select("r", "_b1", "_b2", (F.col("o1") + F.col("start")).alias("o2")))
-    # Values of the wanted sub-ranges, grouped by value.
-    wanted2 = F.broadcast(at2.select("_b1", "_b2").distinct())
-    c3 = within(vb.join(wanted2, ["_b1", "_b2"], "left_semi").groupBy("_b1", "_b2", "v")
-                .agg(F.count(F.lit(1)).alias("c")), ["_b1", "_b2"], "v", "c")
-    at_rank = (at2.join(c3, ["_b1", "_b2"]).where(holds(F.col("o2"))).select("r", "v"))
-
-    t0 = at_rank.select(F.col("r").alias("r0"), F.col("v").alias("v0"))
-    t1 = at_rank.select(F.col("r").alias("r1"), F.col("v").alias("v1"))
-    interp = (targets.join(t0, "r0").join(t1, "r1")
-              .select("qi", (F.col("v0") + (F.col("pos") - F.col("r0")) * (F.col("v1") - F.col("v0")))
-                      .alias("value")))
-    # A global aggregate yields exactly one row, NULLs when there were no values.
-    wide = interp.groupBy().pivot("qi", list(range(len(qs)))).agg(F.first("value"))
-    return wide.select(*[F.col(str(i)).cast("double").alias(n) for i, n in enumerate(names)])
+    values = _values(df, col)
+    margin = 2 / ACCURACY
+    edges = sorted({min(max(q + side, 0.0), 1.0) for q in qs for side in (-margin, margin)})
+    bounds = values.agg(F.count(F.lit(1)).alias("n"),
+                        F.percentile_approx("v", edges, ACCURACY).alias("edges"))
+
+    # Slot: how many edges lie below the value.  Slots that hold a wanted quantile keep
+    # their values apart; the others keep their count and extremes.
+    placed = values.crossJoin(F.broadcast(bounds)).withColumn(
+        "slot", F.size(F.filter("edges", lambda e: e < F.col("v"))))
+    inside = F.lit(False)
+    for q in qs:
+        lo, hi = (edges.index(min(max(q + side, 0.0), 1.0)) for side in (-margin, margin))
+        inside |= (F.col("v") >= F.col("edges")[lo]) & (F.col("v") <= F.col("edges")[hi])
+    counts = (placed.groupBy("n", "slot", F.when(inside, F.col("v")).alias("own"))
+              .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")))
+    # About 4 n / ACCURACY rows for each quantile at most, and fewer where values repeat.
+    upto = Window.orderBy("lo").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (counts.withColumn("end", F.sum("c").over(upto))
+              .withColumn("start", F.col("end") - F.col("c")))
+
+    def value_at(rank):
+        held = (rank >= F.col("start")) & (rank < F.col("end"))
+        return F.max(F.when(held, F.when(rank == F.col("start"), F.col("lo")).otherwise(F.col("hi"))))
+
+    picked = []
+    for q, name in zip(qs, names):
+        pos = F.lit(float(q)) * (F.col("n") - 1)
+        below = F.floor(pos)
+        v0, v1 = value_at(below), value_at(F.least(below + 1, F.col("n") - 1))
+        picked.append((v0 + F.max(pos - below) * (v1 - v0)).alias(name))
+    return ranked.agg(*picked)
 
 
 def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float],
-                     names: Sequence[str] | None = None, accuracy: int = 20000,
+                     names: Sequence[str] | None = None, accuracy: int = ACCURACY,
                      by: Sequence[str] = ()) -> DataFrame:
     """Approximate quantiles (Greenwald-Khanna sketch, partial aggregation).
 

@@ -9,7 +9,7 @@ run and partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatcast.functions import columns as C
@@ -48,14 +48,31 @@ def headway_tails(roster: DataFrame, lo: float = TAIL_QUANTILES[0],
     return exact_quantiles(complete_rows(roster), "headway_sec", [lo, hi], ["p_lo", "p_hi"])
 
 
+def _at_edge() -> F.Column:
+    """Night hours, or a headway in either tail given by ``p_lo`` and ``p_hi``."""
+    return (F.col("hour").isin(*BOUNDARY_HOURS) | (F.col("headway_sec") <= F.col("p_lo"))
+            | (F.col("headway_sec") >= F.col("p_hi")))
+
+
 def boundary_pool(roster: DataFrame) -> DataFrame:
     """Complete rows at night hours or with a headway in either 1 % tail."""
-    rows = complete_rows(roster)
     # headway_tails is a single row, so the cross join only appends two columns.
     tails = F.broadcast(headway_tails(roster))
-    edge = (F.col("hour").isin(*BOUNDARY_HOURS) | (F.col("headway_sec") <= F.col("p_lo"))
-            | (F.col("headway_sec") >= F.col("p_hi")))
-    return rows.crossJoin(tails).where(edge).drop("p_lo", "p_hi")
+    return complete_rows(roster).crossJoin(tails).where(_at_edge()).drop("p_lo", "p_hi")
+
+
+def pooled_rows(roster: DataFrame) -> DataFrame:
+    """Complete rows once for each pool they belong to, named in ``sample_type``.
+
+    All pools share one pass over the rows and one join with segment support.
+    """
+    support = F.col("support")
+    types = F.array(F.when(support >= COMMON_MIN_SUPPORT, "common"),
+                    F.when((support >= RARE_SUPPORT[0]) & (support < RARE_SUPPORT[1]), "rare"),
+                    F.when(_at_edge(), "boundary"))
+    rows = supported_complete_rows(roster).crossJoin(F.broadcast(headway_tails(roster)))
+    return (rows.withColumn("sample_type", F.explode(F.array_compact(types)))
+            .drop("support", "p_lo", "p_hi"))
 
 
 def seeded_sample(rows: DataFrame, n: int, seed: int = 42, key: str = "ride_id") -> DataFrame:
@@ -64,30 +81,28 @@ def seeded_sample(rows: DataFrame, n: int, seed: int = 42, key: str = "ride_id")
             .orderBy("_okey", key).limit(n).drop("_okey"))
 
 
+def _draws() -> F.Column:
+    """Rows to draw for the row's ``sample_type``."""
+    return F.element_at(F.create_map(*[F.lit(x) for kv in DRAWS.items() for x in kv]), F.col("sample_type"))
+
+
 def golden_draws(roster: DataFrame, seed: int = 42, columns=None) -> DataFrame:
     """Draw common, rare and boundary rows and stack them with ``sample_type``.
 
-    A row may appear under two types.
+    A row may appear under two types.  Each task passes on only its own first
+    rows of each type, so a large pool does not reach one task.
     """
-    pools = {"common": common_pool(roster), "rare": rare_pool(roster),
-             "boundary": boundary_pool(roster)}
     cols = list(columns or roster.columns)
-    out = None
-    for kind, pool in pools.items():
-        drawn = seeded_sample(pool.select(*cols), DRAWS[kind], seed).select(
-            F.lit(kind).alias("sample_type"), *cols)
-        out = drawn if out is None else out.unionByName(drawn)
-    return out
+    order = Window.partitionBy("sample_type").orderBy("_okey", "ride_id")
+    return (pooled_rows(roster).select("sample_type", C.seeded_order_key(seed).alias("_okey"), *cols)
+            .withColumn("_pos", F.row_number().over(order))
+            .where(F.col("_pos") <= max(DRAWS.values())).where(F.col("_pos") <= _draws())
+            .select("sample_type", *cols))
 
 
 def pool_draw_counts(roster: DataFrame) -> DataFrame:
     """Rows drawn per sample type: min(draws, pool size); empty pools give 0."""
-    sizes = [(k, pool.agg(F.count(F.lit(1)).alias("n")))
-             for k, pool in (("common", common_pool(roster)), ("rare", rare_pool(roster)),
-                             ("boundary", boundary_pool(roster)))]
-    out = None
-    for kind, size in sizes:
-        row = size.select(F.lit(kind).alias("sample_type"),
-                          F.least(F.col("n"), F.lit(DRAWS[kind])).cast("bigint").alias("drawn"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    sizes = pooled_rows(roster).groupBy("sample_type").agg(F.count(F.lit(1)).alias("n"))
+    types = roster.sparkSession.createDataFrame([(t,) for t in DRAWS], "sample_type string")
+    return types.join(sizes, "sample_type", "left").select(
+        "sample_type", F.least(F.coalesce("n", F.lit(0)), _draws()).cast("bigint").alias("drawn"))

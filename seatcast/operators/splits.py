@@ -6,10 +6,9 @@ same rows on every run and under any partitioning.
 
 A global rank over the whole table would put every row of a class in one
 task.  Instead rows are bucketed by the leading hex digits of their order
-key: bucket counts form a small table whose running totals say, for every
-bucket, how many rows of its class come before it.  Whole buckets fall on
-one side of the quota; only the one bucket per class that straddles it is
-ranked row by row.
+key, and running totals of the bucket counts find the one bucket per class
+in which the quota is reached.  Earlier buckets are held out whole, later ones
+not at all; only the rows of that bucket are ranked.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatcast.functions import columns as C
-from seatcast.functions.broadcast import sized_broadcast
 
 # 16**5 order-key buckets: the bucket table stays ~1M rows per class at most,
 # and the straddling bucket holds about n / 1M rows.
@@ -69,16 +67,16 @@ def quota_split(df: DataFrame, fraction: float = 0.2, seed: int | str = 42, cls:
     quotas = class_quotas(per_class, fraction)
     running = Window.partitionBy("_cls").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    table = (buckets.withColumn("_before", F.coalesce(F.sum("_cnt").over(running), F.lit(0)))
-             .join(quotas.select("_cls", "quota"), "_cls"))
-    # Bounded by classes x 16**BUCKET_HEX_DIGITS rows.
-    tagged = rows.join(sized_broadcast(table), ["_cls", "_bucket"])
-    whole = (F.col("_before") + F.col("_cnt")) <= F.col("quota")
-    none = F.col("_before") >= F.col("quota")
-    decided = (tagged.where(whole | none).withColumn(out, whole))
-    straddle = tagged.where(~(whole | none))
+    before = F.coalesce(F.sum("_cnt").over(running), F.lit(0))
+    # One row per class: the bucket that reaches the quota, and its rows still to hold out.
+    cuts = (buckets.withColumn("_before", before).join(F.broadcast(quotas), "_cls")
+            .where((F.col("_before") < F.col("quota")) & (F.col("_before") + F.col("_cnt") >= F.col("quota")))
+            .select("_cls", F.col("_bucket").alias("_cut"), (F.col("quota") - F.col("_before")).alias("_room")))
+    tagged = rows.join(F.broadcast(cuts), "_cls", "left")
+    at_cut = F.coalesce(F.col("_bucket") == F.col("_cut"), F.lit(False))
+    # A class without a cut has a quota of 0.
+    decided = tagged.where(~at_cut).withColumn(out, F.coalesce(F.col("_bucket") < F.col("_cut"), F.lit(False)))
     in_bucket = Window.partitionBy("_cls", "_bucket").orderBy("_okey", key)
-    ranked = straddle.withColumn(
-        out, (F.col("_before") + F.row_number().over(in_bucket)) <= F.col("quota"))
-    drop = ["_cls", "_okey", "_bucket", "_cnt", "_before", "quota"]
+    ranked = tagged.where(at_cut).withColumn(out, F.row_number().over(in_bucket) <= F.col("_room"))
+    drop = ["_cls", "_okey", "_bucket", "_cut", "_room"]
     return decided.drop(*drop).unionByName(ranked.drop(*drop))

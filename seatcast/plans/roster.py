@@ -38,6 +38,14 @@ def model_dictionaries(roster: DataFrame) -> DataFrame:
     return a.unionByName(b).select("model", "feature", "value", "code")
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the workspace and read back, so that joining it several
+    times does not rebuild it."""
+    path = fresh_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def labelled_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rides with the binary standing label; missing headways kept."""
     return R.labelled_roster(Tables(spark, data_dir).roster)
@@ -157,7 +165,7 @@ def read_dictionary_json(spark: SparkSession, path: str) -> DataFrame:
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rides with categoricals replaced by model A's codes and numbers as doubles."""
     roster = Tables(spark, data_dir).roster
-    dictionary = E.category_dictionary(training_rows(roster))
+    dictionary = stored(E.category_dictionary(training_rows(roster)), "dictionary")
     rows = R.drop_unalighted(roster).select(
         "ride_id", *C.CATEGORICAL_FEATURES,
         F.col("hour").cast("double").alias("hour"),
@@ -174,12 +182,15 @@ def request_features(requests: DataFrame) -> DataFrame:
 
 
 def unseen_category_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan requests a model dictionary cannot encode, with the first failing feature."""
+    """Scan requests a model dictionary cannot encode, with the first failing feature.
+
+    The seconds model learns from a part of the standing model's rows, so a value
+    that it knows is known to both.
+    """
     t = Tables(spark, data_dir)
-    train = training_rows(t.roster)
-    dict_a = E.category_values(train)
-    dict_b = E.category_values(train.where(F.col("is_standing") == "Y"))
-    checked = E.first_unknown(request_features(t.scan_requests), [dict_a, dict_b])
+    standing = training_rows(t.roster).where(F.col("is_standing") == "Y")
+    known = stored(E.category_values(standing), "dictionary")
+    checked = E.first_unknown(request_features(t.scan_requests), [known])
     return checked.where(F.col("reason").isNotNull()).select("request_id", "reason")
 
 
