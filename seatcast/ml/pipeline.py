@@ -7,9 +7,15 @@ the same eight features: five categoricals indexed in binary string order
 and three numbers.  A missing headway is encoded as -1, below every real
 headway, so trees can split it off without dropping the row.
 
+Model A's trees see every categorical as the smoothed mean label of its
+category in the training rows, so they can group any number of categories.
+Model B learns from few riders, and such means of thinly seen stops would give
+away their own labels; its trees split routes and stops as ordered codes, and
+weekday and weather by any subset.  Neither way depends on how much data there is.
+
 A fitted model is one ``PipelineModel``: preparer (SQL), category indexers,
-code selection (SQL), vector assembler, boosted trees.  It scores raw roster-shaped rows directly
-and saves and reloads as a unit.
+category levels, vector assembler, boosted trees.  It scores raw roster-shaped
+rows directly and saves and reloads as a unit.
 
 Node ids are cached (with periodic checkpoints to the workspace) only for
 deep trees, where re-walking every tree per level would cost more than the
@@ -24,7 +30,8 @@ from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (SQLTransformer, StringIndexer, StringIndexerModel, TargetEncoder,
+                                TargetEncoderModel, VectorAssembler)
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +57,8 @@ class BoostParams:
     min_rows_per_leaf: int = 100
     subsampling_rate: float = 1.0
     seed: int = 42
-    # Categoricals with more values than this are split as ordered codes.
-    max_nominal_categories: int = 64
+    # Training rows' worth of the overall mean label mixed into each category's mean.
+    category_smoothing: float = 100.0
 
     def as_dict(self) -> dict:
         return asdict(self)
@@ -85,59 +92,52 @@ def fit_indexers(prepared: DataFrame) -> StringIndexerModel:
                          handleInvalid="keep").fit(prepared)
 
 
-def ordinal_stage(indexers: StringIndexerModel, max_nominal: int) -> SQLTransformer:
-    """Stage choosing how trees split each categorical.
+LEVELS = tuple(f"{c}_level" for c in C.CATEGORICAL_FEATURES)
+# Categoricals with a small vocabulary, which model B's trees may split by any subset.
+SUBSET_FEATURES = ("weekday", "weather")
 
-    Few-valued categoricals (weekday, weather, routes) keep their nominal
-    metadata, so a split may group any subset of values.  Many-valued ones
-    (stops) are passed as plain ordered codes: subset splits over a thousand
-    sparsely seen stops fit noise, which MLlib cannot regularise.
-    """
-    cols = []
-    for name, idx, labels in zip(C.CATEGORICAL_FEATURES, INDEXED, indexers.labelsArray):
-        out = f"{name}_code"
-        # "+ 0.0" makes a new expression, which drops the nominal metadata.
-        cols.append(f"{idx} AS {out}" if len(labels) + 1 <= max_nominal else f"{idx} + 0.0 AS {out}")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(cols)} FROM __THIS__")
+
+def mean_levels(indexed: DataFrame, smoothing: float) -> TargetEncoderModel:
+    """Stage replacing each category index by its smoothed mean label; the extra
+    index for unseen or NULL values gets the overall mean."""
+    return TargetEncoder(inputCols=list(INDEXED), outputCols=list(LEVELS), labelCol=label_of("A"),
+                         targetType="binary", handleInvalid="keep", smoothing=smoothing).fit(indexed)
 
 
-CODES = tuple(f"{c}_code" for c in C.CATEGORICAL_FEATURES)
+def code_levels() -> SQLTransformer:
+    """Stage passing category indexes on, as plain numbers but for ``SUBSET_FEATURES``."""
+    # "+ 0.0" makes a new expression, which no longer counts as a category.
+    levels = ", ".join(f"{i} AS {out}" if c in SUBSET_FEATURES else f"{i} + 0.0 AS {out}"
+                       for c, i, out in zip(C.CATEGORICAL_FEATURES, INDEXED, LEVELS))
+    return SQLTransformer(statement=f"SELECT *, {levels} FROM __THIS__")
 
 
 def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(CODES) + [INPUTS[c] for c in C.NUMERIC_FEATURES],
+    return VectorAssembler(inputCols=list(LEVELS) + [INPUTS[c] for c in C.NUMERIC_FEATURES],
                            outputCol="features", handleInvalid="error")
 
 
-# Histogram bins for numeric and ordinal-coded features (as many as a
-# byte-coded histogram holds).
-NUMERIC_BINS = 256
-
-
-def max_bins(indexers: StringIndexerModel, max_nominal: int) -> int:
-    """Bins per feature: enough for every nominal categorical plus its unseen
-    index, and ``NUMERIC_BINS`` quantile bins for the rest."""
-    nominal = [len(labels) + 1 for labels in indexers.labelsArray if len(labels) + 1 <= max_nominal]
-    return max([NUMERIC_BINS, *nominal])
+# Histogram bins per feature (as many as a byte-coded histogram holds).
+FEATURE_BINS = 256
 
 
-def classifier(params: BoostParams, bins: int, label: str = "y") -> GBTClassifier:
+def classifier(params: BoostParams, label: str = "y") -> GBTClassifier:
     """Model A: log-loss boosted trees, no class weights."""
     return GBTClassifier(labelCol=label, featuresCol="features", maxIter=params.rounds,
                          maxDepth=params.max_depth, stepSize=params.learning_rate,
                          minInstancesPerNode=params.min_rows_per_leaf,
                          subsamplingRate=params.subsampling_rate, featureSubsetStrategy="all",
-                         maxBins=bins, seed=params.seed, cacheNodeIds=params.max_depth > 5,
+                         maxBins=FEATURE_BINS, seed=params.seed, cacheNodeIds=params.max_depth > 5,
                          checkpointInterval=10, lossType="logistic")
 
 
-def regressor(params: BoostParams, bins: int, label: str = "standing_seconds") -> GBTRegressor:
+def regressor(params: BoostParams, label: str = "standing_seconds") -> GBTRegressor:
     """Model B: squared-error boosted trees."""
     return GBTRegressor(labelCol=label, featuresCol="features", maxIter=params.rounds,
                         maxDepth=params.max_depth, stepSize=params.learning_rate,
                         minInstancesPerNode=params.min_rows_per_leaf,
                         subsamplingRate=params.subsampling_rate, featureSubsetStrategy="all",
-                        maxBins=bins, seed=params.seed, cacheNodeIds=params.max_depth > 5,
+                        maxBins=FEATURE_BINS, seed=params.seed, cacheNodeIds=params.max_depth > 5,
                         checkpointInterval=10, lossType="squared")
 
 
@@ -146,7 +146,7 @@ def label_of(kind: str) -> str:
 
 
 def fit_model(train: DataFrame, kind: str, params: BoostParams) -> PipelineModel:
-    """Fit preparer, indexers, assembler and boosted trees as one pipeline.
+    """Fit preparer, indexers, category levels, assembler and boosted trees as one pipeline.
 
     ``kind`` is 'A' (label ``y``) or 'B' (label ``standing_seconds``).  The
     assembled training rows are persisted while the trees are grown, since
@@ -156,12 +156,21 @@ def fit_model(train: DataFrame, kind: str, params: BoostParams) -> PipelineModel
     prep = preparer()
     rows = prep.transform(train)
     indexers = fit_indexers(rows)
-    bins = max_bins(indexers, params.max_nominal_categories)
-    est = classifier(params, bins) if kind == "A" else regressor(params, bins)
+    est = classifier(params) if kind == "A" else regressor(params)
     label = label_of(kind)
-    codes = ordinal_stage(indexers, params.max_nominal_categories)
-    assembled = assembler().transform(codes.transform(indexers.transform(rows))).select(
-        "features", F.col(label).cast("double").alias(label))
+    indexed = indexers.transform(rows)
+    features = F.col("features")
+    if kind == "A":
+        levels = mean_levels(indexed, params.category_smoothing)
+        # The encoder leaves its means marked as categories; empty metadata makes them numbers.
+        features = features.alias("features", metadata={})
+    else:
+        levels = code_levels()
+        # Subset splits need a bin for each value and one for unseen or NULL values.
+        values = dict(zip(C.CATEGORICAL_FEATURES, indexers.labelsArray))
+        est.setMaxBins(max(FEATURE_BINS, *[len(values[c]) + 1 for c in SUBSET_FEATURES]))
+    assembled = assembler().transform(levels.transform(indexed)).select(
+        features, F.col(label).cast("double").alias(label))
     n = assembled.count()
     # Every core gets a share; partitions only multiply once they would exceed
     # ROWS_PER_FIT_PARTITION rows.
@@ -172,7 +181,7 @@ def fit_model(train: DataFrame, kind: str, params: BoostParams) -> PipelineModel
         trees = est.fit(prepared)
     finally:
         prepared.unpersist()
-    return PipelineModel(stages=[prep, indexers, codes, assembler(), trees])
+    return PipelineModel(stages=[prep, indexers, levels, assembler(), trees])
 
 
 def features_of(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -45,12 +45,11 @@ def test_golden_records_and_parity(spark, data, scratch):
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read()
                    for f in os.listdir(out) if f.startswith("part-"))
     assert isinstance(json.loads(text), list) and len(json.loads(text)) == len(ids)
-    report = SV.golden_parity_report(spark, data).collect()
-    assert report and all(r["status"] == "match" for r in report)
+    assert SV.golden_parity_report(spark, data).count() == 0
 
 
-def test_parity_report_flags_a_changed_output(spark, data):
-    golden = SV.build_golden_samples(spark, data)
+def test_parity_report_lists_only_what_a_second_scorer_changed(spark, data, scratch):
+    golden = SV.build_golden_samples(spark, data, f"{scratch}/golden")
     pair_paths = SV.deployed_pair(spark, data)
     actual = SV.encoded_scores(golden, pair_paths.path_a, pair_paths.path_b)
     from pyspark.sql import functions as F
@@ -58,8 +57,9 @@ def test_parity_report_flags_a_changed_output(spark, data):
     first = golden.agg(F.min("sample_id")).first()[0]
     shifted = actual.withColumn("proba", F.when(F.col("sample_id") == first, F.col("proba") + 0.01)
                                 .otherwise(F.col("proba")))
-    statuses = {r["sample_id"]: r["status"] for r in SV.parity_report(golden, shifted).collect()}
-    assert statuses[first] == "mismatch"
+    shifted.write.json(f"{scratch}/scorer")
+    report = SV.golden_parity_report(spark, data, f"{scratch}/golden", f"{scratch}/scorer")
+    assert [(r["sample_id"], r["status"]) for r in report.collect()] == [(first, "mismatch")]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
