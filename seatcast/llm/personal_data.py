@@ -1,11 +1,12 @@
 """Personal data: patterns, and terms that give a protected entity away.
 
 Patterns find e-mail and IP addresses, card and phone numbers.  Their values are
-the protected entities.  A term that stands near an entity may reveal it even
+the protected entities.  A term that occurs with an entity may reveal it even
 after the entity itself is masked, such as a rare surname beside an address.  How
 strongly is estimated from the whole corpus: the share of the documents with the
-term in which it stands near the entity, P(entity | term).  Terms over the
-threshold are marked where they stand near that entity.
+term that hold the entity, P(entity | term).  A log-likelihood ratio, which also
+holds for rare events, tells whether so few documents can agree by chance.  Terms
+over both thresholds are marked in the documents that hold that entity.
 
 All of this is DataFrame code.  Positions are code points, ends exclusive.
 """
@@ -30,12 +31,14 @@ KINDS = [*PATTERNS, "term"]
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 OCTET = r"0*(?:[0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
 
-TERM = r"\p{L}{4,}+"
-# Terms within so many characters of an entity are near it.
-REACH = 60
-# A term must stand near the entity in so many different surroundings.
-MIN_SURROUNDINGS = 3
+# Han text has no spaces between words, so its terms are pairs of characters.
+HAN = r"\p{IsHan}"
+WORD = r"\p{L}++"
+WORD_BESIDE_HAN = rf"(?:(?!{HAN})\p{{L}})++"
+HAN_TERM = rf"(?=({HAN}{{2}}|(?<!{HAN}){HAN}(?!{HAN})))"
 MAX_DISCLOSURE = 0.5
+# Chance makes a term and an entity agree as well as this once in 10,000 pairs.
+MIN_LIKELIHOOD_RATIO = 15.13
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -87,59 +90,78 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[of(kind) for kind in PATTERNS]))
 
 
-def _near_terms(text: Column, span: Column) -> Column:
-    """Terms near an entity, whole ones only."""
-    low = F.greatest(span["start"] - REACH, F.lit(0))
-
-    def side(part: Column, offset: Column, cut: Column) -> Column:
-        return F.transform(F.filter(located(part, TERM), cut), lambda m: F.struct(
-            (m["start"] + offset).alias("start"), (m["end"] + offset).alias("end"),
-            F.lower(m["value"]).alias("term")))
-    before = F.substring(text, low + 1, span["start"] - low)
-    after = F.substring(text, span["end"] + 1, F.lit(REACH))
-    return F.concat(side(before, low, lambda m: (m["start"] > 0) | (low == 0)),
-                    side(after, span["end"], lambda m: m["end"] < REACH))
-
-
-def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE,
-                       min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
+def terms_in(text: Column) -> Column:
+    """The different terms of a text, as written."""
+    def every(pattern: str, group: int = 0) -> Column:
+        return F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    return F.array_distinct(F.when(F.regexp_like(text, F.lit(HAN)), F.concat(
+        every(WORD_BESIDE_HAN), every(HAN_TERM, 1))).otherwise(every(WORD)))
+
+
+def likelihood_ratio(together: Column, a: Column, b: Column, total: Column) -> Column:
+    """Dunning's log-likelihood ratio of two events with counts ``a`` and ``b``."""
+    def weight(*counts: Column) -> Column:
+        return sum((F.when(n > 0, n * F.ln(n)).otherwise(0.0) for n in counts), F.lit(0.0))
+    return 2 * (weight(together, a - together, b - together, total - a - b + together)
+                + weight(total) - weight(a, total - a) - weight(b, total - b))
+
+
+def term_spans(text: Column, terms: Column, found: Column) -> Column:
+    """Where the given lower-case terms stand in a text, outside the entities found."""
+    def places(term: Column) -> Column:
+        first, second = F.substring(term, 1, 1), F.substring(term, 2, 1)
+        pair = F.concat(first, F.lit("(?="), second, F.lit(")|(?<="), first, F.lit(")"), second)
+        alone = F.concat(F.lit(f"(?<!{HAN})"), term, F.lit(f"(?!{HAN})"))
+        letter = rf"[\p{{L}}&&[^{HAN}]]"
+        word = F.concat(F.lit(f"(?<!{letter})"), term, F.lit(f"(?!{letter})"))
+        return F.when(~term.rlike(HAN), word).when(F.length(term) == 2, pair).otherwise(alone)
+    written = F.filter(terms_in(text), lambda term: F.array_contains(terms, F.lower(term)))
+    pattern = F.concat(F.lit("(?:"), F.array_join(F.transform(written, places), "|"), F.lit(")+"))
+    return F.transform(
+        F.filter(located(text, pattern), lambda m: ~F.exists(
+            found, lambda entity: (entity["start"] < m["end"]) & (m["start"] < entity["end"]))),
+        lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index("term")).alias("rank"),
+                           m["end"].alias("end"), F.lower(m["value"]).alias("value")))
+
+
+def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """Spans of personal data in each document.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
     input row: ``doc_id``, ``found`` (pattern matches) and ``terms`` (revealing
     terms), both arrays of (start, rank, end, value) in order, where ``rank`` is the
     place in ``KINDS``.  NULL and empty texts have none.  Copies of a text count as
-    documents, but as one surrounding, so they alone never make a term revealing.
+    one document, so they alone never make a term revealing.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = texts.withColumn("found", pattern_spans(F.col("text")))
-    near = F.transform("found", lambda span: F.struct(
-        F.xxhash64(F.lower(span["value"])).alias("entity"),
-        F.xxhash64(F.substring(F.col("text"), F.greatest(span["start"] - REACH, F.lit(0)) + 1,
-                               F.lit(2 * REACH) + span["end"] - span["start"])).alias("around"),
-        F.filter(_near_terms(F.col("text"), span), lambda t: ~F.exists(
-            "found", lambda other: (other["start"] < t["end"]) & (t["start"] < other["end"])))
-        .alias("terms")))
-    rows = staged(rows.select("doc_id", F.monotonically_increasing_id().alias("row"), "found",
-                              near.alias("near")), "personal-data")
-    terms = rows.select("row", F.explode("near").alias("near")).select(
-        "row", "near.entity", "near.around", F.explode("near.terms").alias("t")).select(
-        "row", "entity", "around", "t.*")
-    together = (terms.select("row", "entity", "around", "term").distinct()
-                .groupBy("entity", "term", "around").agg(F.count_distinct("row").alias("n"))
-                .groupBy("entity", "term").agg(F.sum("n").alias("together"),
-                                               F.count("*").alias("surroundings"))
-                .where(F.col("surroundings") >= min_surroundings))
-    spread = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")).groupBy("term").agg(
-        F.count("*").alias("documents")))
-    revealing = together.join(spread, "term").where(
-        F.col("together") > max_disclosure * F.col("documents")).select("entity", "term")
-    marked = terms.join(revealing, ["entity", "term"]).groupBy("row").agg(
-        F.array_sort(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("rank"), "end",
-                                            F.col("term").alias("value")))).alias("terms"))
-    return rows.select("doc_id", "row", "found").join(marked, "row", "left").select(
-        "doc_id", "found", F.coalesce("terms", F.slice("found", 1, 0)).alias("terms"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = staged(rows.select("doc_id", "text", F.xxhash64("text").alias("key"),
+                              pattern_spans(F.col("text")).alias("found")), "personal-data")
+    # Of the patterns, only addresses hold letters; those are no terms.
+    rest = F.when(F.contains("text", F.lit(NEEDS["email"])), F.regexp_replace(
+        "text", F.lit(PATTERNS["email"]), F.lit(" "))).otherwise(F.col("text"))
+    texts = staged(rows.select(
+        "key", F.array_distinct(F.transform("found", lambda span: F.xxhash64(F.lower(span["value"]))))
+        .alias("entities"), F.array_distinct(F.transform(terms_in(rest), F.lower)).alias("terms"))
+        .dropDuplicates(["key"]), "terms")
+
+    terms = texts.select("key", F.explode("terms").alias("term"))
+    spread = terms.groupBy("term").agg(F.count("*").alias("documents"))
+    entities = texts.select("key", F.explode("entities").alias("entity"))
+    known = entities.groupBy("entity").agg(F.count("*").alias("most"))
+    # A term in many more documents than the entity can't reveal it.
+    near = (texts.where(F.size("entities") > 0).select("key", F.explode("terms").alias("term"))
+            .join(spread, "term").join(entities.join(known, "entity"), "key")
+            .where(F.col("most") > max_disclosure * F.col("documents")))
+    together, documents, most, total = F.col("together"), F.col("documents"), F.col("most"), F.lit(texts.count())
+    revealing = near.groupBy("entity", "term", "documents", "most").agg(
+        F.count("*").alias("together")).where(
+        (together > max_disclosure * documents) & (together * total > documents * most)
+        & (likelihood_ratio(together, documents, most, total) > MIN_LIKELIHOOD_RATIO)).select("entity", "term")
+    marked = near.join(revealing, ["entity", "term"]).groupBy("key").agg(
+        F.collect_set("term").alias("marked"))
+    spans = F.when(F.col("marked").isNotNull(), term_spans(F.col("text"), F.col("marked"), F.col("found")))
+    return rows.join(marked, "key", "left").select(
+        "doc_id", "found", F.coalesce(spans, F.slice("found", 1, 0)).alias("terms"))
 
 
 def described(spans: Column) -> Column:

@@ -60,10 +60,24 @@ def test_terms_that_reveal_an_entity_are_marked(docs):
     for i in range(5):
         assert {s.value for s in out[i].terms} == {"zyxwvut", "wrote", "from"}
         assert out[i].clean == f"{words[i]} {words[i + 1]}    <email> near {words[i + 2]}"
-    # Copies are one surrounding, which is too few to tell.
+    # Copies are one document, which is too few to tell.
     assert all(not out[i].terms for i in range(5, len(rows)))
 
 
+def test_short_names_in_few_documents_are_marked(docs):
+    words = "asked why the bus tram was late full write to please said".split()
+    rows = ["Li asked why the bus was late, write to li@example.org", "the tram was full, said Li: li@example.org",
+            "王小明说 the bus was late w@example.org", "the tram was full w@example.org 王小明问"]
+    rows += [f"{a} {b} {c} 说 问" for a in words for b in words for c in words[:2]]
+    out = {r.doc_id: [s.value for s in r.terms] for r in pii.find_personal_data(docs(rows)).collect()}
+    assert [out[i] for i in range(4)] == [["li"], ["li"], ["王小明"], ["王小明"]]
+    assert not any(out[i] for i in range(4, len(rows)))
+
+
+def test_terms_are_marked_in_a_corpus_where_each_entity_is_rare(spark, root):
+    assert pii.find_personal_data(documents(spark, f"{root}/sf0.1")).where("size(terms) > 0").count() > 100
+
+
 def test_empty_and_repeated_rows(docs):
     table = docs([(1, "a@b.cd", "en", "s"), (1, "a@b.cd", "en", "s"), (None, None, None, None)])
     assert sorted(len(r.found) for r in pii.find_personal_data(table).collect()) == [0, 1, 1]
