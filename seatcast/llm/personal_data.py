@@ -6,7 +6,8 @@ after the entity itself is masked, such as a rare surname beside an address.  Ho
 strongly is estimated from the whole corpus: the share of the documents with the
 term that hold the entity, P(entity | term).  A log-likelihood ratio, which also
 holds for rare events, tells whether so few documents can agree by chance.  Terms
-over both thresholds are marked in the documents that hold that entity.
+over both thresholds are marked wherever they occur, also in documents without the
+entity, as there they disclose it too.
 
 All of this is DataFrame code.  Positions are code points, ends exclusive.
 """
@@ -156,8 +157,8 @@ def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE)
     revealing = near.groupBy("entity", "term", "documents", "most").agg(
         F.count("*").alias("together")).where(
         (together > max_disclosure * documents) & (together * total > documents * most)
-        & (likelihood_ratio(together, documents, most, total) > MIN_LIKELIHOOD_RATIO)).select("entity", "term")
-    marked = near.join(revealing, ["entity", "term"]).groupBy("key").agg(
+        & (likelihood_ratio(together, documents, most, total) > MIN_LIKELIHOOD_RATIO)).select("term").distinct()
+    marked = terms.join(revealing, "term").groupBy("key").agg(
         F.collect_set("term").alias("marked"))
     spans = F.when(F.col("marked").isNotNull(), term_spans(F.col("text"), F.col("marked"), F.col("found")))
     return rows.join(marked, "key", "left").select(

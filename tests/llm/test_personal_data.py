@@ -74,6 +74,15 @@ def test_short_names_in_few_documents_are_marked(docs):
     assert not any(out[i] for i in range(4, len(rows)))
 
 
+def test_terms_are_marked_far_from_the_entity_and_without_it(docs):
+    far = "the bus was late again and nobody knew when it would come " * 3
+    rows = [f"zv@example.org {far}{i} Zyxwvut {far} zyxwvut" for i in range(5)] + ["Ask Zyxwvut, the bus was late"]
+    rows += [f"{far}{i}" for i in range(60)]
+    out = {r.doc_id: r.terms for r in pii.find_personal_data(docs(rows)).collect()}
+    assert [len(out[i]) for i in range(7)] == [2] * 5 + [1, 0]
+    assert (out[5][0].start, out[5][0].end) == (4, 11)
+
+
 def test_terms_are_marked_in_a_corpus_where_each_entity_is_rare(spark, root):
     assert pii.find_personal_data(documents(spark, f"{root}/sf0.1")).where("size(terms) > 0").count() > 100
 
