@@ -18,7 +18,8 @@ from seatcast.llm.staging import staged
 from seatcast.llm.texts import SPACE, RollingHash, mix, pieces, runs, text_bytes
 
 SPAN = 3
-# Spans of fewer words, such as three one-word sentences, may repeat by chance.
+# Spans of fewer words, such as three one-word sentences, may repeat by chance, so
+# they are lengthened by further sentences.
 MIN_WORDS = 12
 # A longer sentence counts as several, cut after every so many words, so that a
 # repeated passage holds a whole span however long its sentences are.
@@ -55,38 +56,48 @@ class Sentences:
         self.owner = np.repeat(np.arange(len(texts)), np.diff(self.cuts))
         self.words = RollingHash(RollingHash.of_bytes(data).slices(starts, ends))
 
-    def spans(self, n: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """First sentence and hash of each run of ``n`` sentences within a text.
+    def spans(self, n: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First sentence, end (exclusive) and hash of each span within a text.
 
-        The hash covers the words, so differences in white space don't matter.
+        From each sentence on, and back from each, the span is the shortest run of
+        ``n`` sentences or more with ``min_words`` words.  Together they cover all of
+        any repeated passage of that size.  The hash covers the words, so differences
+        in white space don't matter.
         """
-        first = np.arange(max(0, len(self.starts) - n + 1))
-        first = first[self.owner[first] == self.owner[first + n - 1]]
-        a, b = self.word_starts[first], self.word_ends[first + n - 1]
-        enough = b - a >= min_words
-        a, b = a[enough], b[enough]
-        return first[enough], mix(self.words.slices(a, b) + (b - a).astype(np.uint64))
+        one = np.arange(len(self.starts))
+        ends = np.maximum(one + n, np.searchsorted(self.word_ends, self.word_starts + min_words) + 1)
+        firsts = np.minimum(one + 1 - n, np.searchsorted(
+            self.word_starts, self.word_ends - min_words, side="right") - 1)
+        ahead, back = ends <= self.cuts[self.owner + 1], firsts >= self.cuts[self.owner]
+        extra = back.copy()
+        # Most spans are the shortest from both sides; those count once.
+        extra[back] = ends[firsts[back]] != one[back] + 1
+        first = np.concatenate((one[ahead], firsts[extra]))
+        end = np.concatenate((ends[ahead], one[extra] + 1))
+        a, b = self.word_starts[first], self.word_ends[end - 1]
+        return first, end, mix(self.words.slices(a, b) + (b - a).astype(np.uint64))
 
 
 def repeated_spans(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, at): first sentence of each span that has an earlier place."""
+    """(doc_id, at, to): sentences of each span that has an earlier place, end exclusive."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             sentences = Sentences(piece.column("text"))
-            first, hashes = sentences.spans(span, min_words)
+            first, end, hashes = sentences.spans(span, min_words)
             owner = sentences.owner[first]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": piece.column("doc_id").take(pa.array(owner)),
                 "at": pa.array((first - sentences.cuts[owner]).astype(np.int32)),
+                "to": pa.array((end - sentences.cuts[owner]).astype(np.int32)),
                 "span": pa.array(hashes.view(np.int64))})
     kind = docs.schema["doc_id"].dataType.simpleString()
     spans = staged(docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, at int, span long"), "sentence-spans")
+        run, f"doc_id {kind}, at int, to int, span long"), "sentence-spans")
     # Counts come first, so that a span in a third of all documents is one row in the join.
     firsts = (spans.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at"))
                                         .alias("first")).where("n > 1").drop("n"))
     return spans.join(firsts, "span").where(
-        ~F.struct("doc_id", "at").eqNullSafe(F.col("first"))).select("doc_id", "at")
+        ~F.struct("doc_id", "at").eqNullSafe(F.col("first"))).select("doc_id", "at", "to")
 
 
 def drop_repeated_sentences(docs: DataFrame, span: int = SPAN,
@@ -101,7 +112,7 @@ def drop_repeated_sentences(docs: DataFrame, span: int = SPAN,
     as one document; rows without an identifier come before all others.
     """
     places = repeated_spans(docs, span, min_words).groupBy("doc_id").agg(
-        F.collect_set("at").alias("places"))
+        F.collect_set(F.struct("at", "to")).alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -113,7 +124,7 @@ def drop_repeated_sentences(docs: DataFrame, span: int = SPAN,
                 a, b = sentences.cuts[i], sentences.cuts[i + 1]
                 gone = np.zeros(b - a, bool)
                 for at in places or []:
-                    gone[at:at + span] = True
+                    gone[at["at"]:at["to"]] = True
                 counts.append(int(gone.sum()))
                 if not counts[-1]:
                     texts.append(text)

@@ -17,12 +17,16 @@ def plain(rows, span=3, least=4):
         split[i] = [" ".join(w[k:k + 16]) for w in words for k in range(0, len(w), 16)]
     seen, gone = set(), set()
     for i in sorted(split):
-        for k in range(len(split[i]) - span + 1):
-            run = tuple(" ".join(split[i][k:k + span]).split())
-            if len(run) >= least:
-                if run in seen:
-                    gone |= {(i, k + j) for j in range(span)}
-                seen.add(run)
+        sizes, n = [len(s.split()) for s in split[i]], len(split[i])
+        ahead = {(k, next((e for e in range(k + span, n + 1) if sum(sizes[k:e]) >= least), None))
+                 for k in range(n)}
+        back = {(next((k for k in range(e - span, -1, -1) if sum(sizes[k:e]) >= least), None), e)
+                for e in range(1, n + 1)}
+        for k, e in sorted(r for r in ahead | back if None not in r):
+            run = tuple(" ".join(split[i][k:e]).split())
+            if run in seen:
+                gone |= {(i, j) for j in range(k, e)}
+            seen.add(run)
     return {i: [s for k, s in enumerate(split[i]) if (i, k) not in gone] for i in split}
 
 
@@ -53,3 +57,11 @@ def test_repeated_rows_and_missing_ids(docs):
     out = sentence_dedup.drop_repeated_sentences(table).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in out) == [(0, 0), (1, 3), (1, 3)]
     assert sentence_dedup.drop_repeated_sentences(table.limit(0)).count() == 0
+
+
+def test_long_passages_of_short_lines_go(docs):
+    menu = "\n".join(f"dish {i}" for i in range(20))
+    out = {r.doc_id: r for r in sentence_dedup.drop_repeated_sentences(
+        docs([menu, f"Our menu today\n{menu}\nEnjoy it", "dish 1\ndish 2\ndish 3"])).collect()}
+    assert [out[i].n_removed for i in range(3)] == [0, 20, 0]
+    assert out[1].text == "Our menu today\nEnjoy it"
