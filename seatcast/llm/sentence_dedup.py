@@ -21,40 +21,80 @@ SPAN = 3
 # Spans of fewer words, such as three one-word sentences, may repeat by chance, so
 # they are lengthened by further sentences.
 MIN_WORDS = 12
-# A longer sentence counts as several, cut after every so many words, so that a
-# repeated passage holds a whole span however long its sentences are.
+# A longer sentence counts as several, so that a repeated passage holds a whole span
+# however long its sentences are.  It is cut after the word with the smallest hash of
+# every ``CUT_WORDS`` in a row, so equal passages are cut alike whatever precedes them.
 LONGEST = 16
-STOPS = np.zeros(256, bool)
-STOPS[np.frombuffer(b".!?", np.uint8)] = True
+CUT_WORDS = 6
+STOPS = [int.from_bytes(stop.encode(), "big") for stop in ".!?։؟۔।॥။።។。！？．｡"]
+
+
+def split_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of words; characters of scripts without spaces are words of their own."""
+    starts, ends = runs(~SPACE[data], bounds)
+    # First bytes of three- and four-byte characters, but for general punctuation.
+    alone = np.flatnonzero((data >= 0xE0) & (data != 0xE2))
+    if not len(alone):
+        return starts, ends
+    after = alone + np.where(data[alone] >= 0xF0, 4, 3)
+    return np.union1d(starts, np.concatenate((alone, np.setdiff1d(after, ends)))), np.union1d(
+        ends, np.concatenate((after, np.setdiff1d(alone, starts))))
+
+
+def ends_sentence(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the last character before each end is a full stop of some script."""
+    last = np.zeros(len(ends), bool)
+    tail = np.zeros(len(ends), np.int64)
+    for size in (1, 2, 3):
+        tail += data[np.maximum(ends - size, 0)].astype(np.int64) << (8 * (size - 1))
+        last |= np.isin(tail, [stop for stop in STOPS if stop.bit_length() > 8 * (size - 1)
+                               and stop < 1 << (8 * size)])
+    return last
+
+
+def content_cuts(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Words after which sentences of over ``LONGEST`` words are cut."""
+    ends = np.flatnonzero(last) + 1
+    sizes = np.diff(ends, prepend=0)
+    cut = np.zeros(len(hashes), bool)
+    if not (sizes > LONGEST).any():
+        return cut
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WORDS)
+    at = np.arange(len(windows))
+    sentence = np.repeat(np.arange(len(ends)), sizes)
+    at = at[(sentence[at] == sentence[at + CUT_WORDS - 1]) & (sizes[sentence[at]] > LONGEST)]
+    least = windows[at].min(1)
+    for i in range(CUT_WORDS):
+        cut[at[hashes[at + i] == least] + i] = True
+    return cut
 
 
 class Sentences:
     """Sentences of several texts, as ranges of words and of bytes.
 
-    A sentence ends at a word that ends in . ! or ?, at a line break, and after
-    ``LONGEST`` words.
+    A sentence ends at a word that ends in a full stop, ! or ? of any script, and at
+    a line break.  One of over ``LONGEST`` words is cut further.
     """
 
     def __init__(self, texts: pa.Array) -> None:
         data, self.bounds = text_bytes(texts)
-        starts, ends = runs(~SPACE[data], self.bounds)
+        starts, ends = split_words(data, self.bounds)
         lines = np.concatenate(([0], np.cumsum(data == 0x0A)))
         text_ends = np.searchsorted(starts, self.bounds[1:]) - 1
         last = np.zeros(len(starts), bool)
+        hashes = RollingHash.of_bytes(data).slices(starts, ends)
         if len(starts):
-            last |= STOPS[data[ends - 1]]
+            last |= ends_sentence(data, ends)
             last[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
             last[text_ends[text_ends >= 0]] = True
-            word = np.arange(len(starts))
-            first = np.maximum.accumulate(np.where(np.concatenate(([True], last[:-1])), word, 0))
-            last |= (word - first) % LONGEST == LONGEST - 1
+            last |= content_cuts(hashes, last)
         self.word_ends = np.flatnonzero(last) + 1
         self.word_starts = np.concatenate(([0], self.word_ends[:-1])) if len(
             self.word_ends) else self.word_ends
         self.starts, self.ends = starts[self.word_starts], ends[self.word_ends - 1]
         self.cuts = np.searchsorted(self.starts, self.bounds)
         self.owner = np.repeat(np.arange(len(texts)), np.diff(self.cuts))
-        self.words = RollingHash(RollingHash.of_bytes(data).slices(starts, ends))
+        self.words = RollingHash(hashes)
 
     def spans(self, n: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """First sentence, end (exclusive) and hash of each span within a text.

@@ -65,3 +65,16 @@ def test_long_passages_of_short_lines_go(docs):
         docs([menu, f"Our menu today\n{menu}\nEnjoy it", "dish 1\ndish 2\ndish 3"])).collect()}
     assert [out[i].n_removed for i in range(3)] == [0, 20, 0]
     assert out[1].text == "Our menu today\nEnjoy it"
+
+
+def test_passages_without_stops_go_whatever_precedes_them(docs):
+    rng = random.Random(5)
+    passage = " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(60))
+    lead = [" ".join(f"l{n}x{i}" for i in range(n)) for n in range(1, 17)]
+    out = {r.doc_id: r for r in sentence_dedup.drop_repeated_sentences(docs(
+        [f"{x} {passage} end{i}" for i, x in enumerate(lead)] + [
+            f"一二三。{chinese}", f"四五{chinese}六"])).collect()}
+    for i in range(1, 16):
+        assert len(set(passage.split()) & set(out[i].text.split())) < 20
+    assert len(set(chinese) & set(out[17].text)) < 20
