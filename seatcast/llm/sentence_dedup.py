@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.llm.staging import staged
@@ -69,6 +69,11 @@ def content_cuts(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
     return cut
 
 
+# Identifiers may be missing or used twice, so the text tells rows apart too.
+def row_id() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 class Sentences:
     """Sentences of several texts, as ranges of words and of bytes.
 
@@ -119,7 +124,7 @@ class Sentences:
 
 
 def repeated_spans(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc_id, at, to): sentences of each span that has an earlier place, end exclusive."""
+    """(row, at, to): sentences of each span that has an earlier place, end exclusive."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             sentences = Sentences(piece.column("text"))
@@ -127,17 +132,18 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS
             owner = sentences.owner[first]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": piece.column("doc_id").take(pa.array(owner)),
+                "row": piece.column("row").take(pa.array(owner)),
                 "at": pa.array((first - sentences.cuts[owner]).astype(np.int32)),
                 "to": pa.array((end - sentences.cuts[owner]).astype(np.int32)),
                 "span": pa.array(hashes.view(np.int64))})
     kind = docs.schema["doc_id"].dataType.simpleString()
-    spans = staged(docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, at int, to int, span long"), "sentence-spans")
+    spans = staged(docs.select("doc_id", "text", row_id().alias("row")).mapInArrow(
+        run, f"doc_id {kind}, row long, at int, to int, span long"), "sentence-spans")
     # Counts come first, so that a span in a third of all documents is one row in the join.
-    firsts = (spans.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at"))
+    firsts = (spans.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row", "at"))
                                         .alias("first")).where("n > 1").drop("n"))
     return spans.join(firsts, "span").where(
-        ~F.struct("doc_id", "at").eqNullSafe(F.col("first"))).select("doc_id", "at", "to")
+        ~F.struct("doc_id", "row", "at").eqNullSafe(F.col("first"))).select("row", "at", "to")
 
 
 def drop_repeated_sentences(docs: DataFrame, span: int = SPAN,
@@ -151,7 +157,7 @@ def drop_repeated_sentences(docs: DataFrame, span: int = SPAN,
     NULL and has no sentences.  Rows that repeat an identifier with its text count
     as one document; rows without an identifier come before all others.
     """
-    places = repeated_spans(docs, span, min_words).groupBy("doc_id").agg(
+    places = repeated_spans(docs, span, min_words).groupBy("row").agg(
         F.collect_set(F.struct("at", "to")).alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,8 +191,7 @@ def drop_repeated_sentences(docs: DataFrame, span: int = SPAN,
                 "n_removed": pa.array(counts, pa.int64()), "removed": pa.array(removed, kind),
                 "text": pa.array(texts, pa.string())})
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text").alias("d").join(
-        places.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")), "left")
-    return texts.select("d.doc_id", "text", "places").mapInArrow(
+    texts = docs.select("doc_id", "text", row_id().alias("row")).join(places, "row", "left")
+    return texts.select("doc_id", "text", "places").mapInArrow(
         run, f"doc_id {kind}, n_sentences long, n_removed long, "
              "removed array<struct<start: long, end: long>>, text string")

@@ -78,3 +78,11 @@ def test_passages_without_stops_go_whatever_precedes_them(docs):
     for i in range(1, 16):
         assert len(set(passage.split()) & set(out[i].text.split())) < 20
     assert len(set(chinese) & set(out[17].text)) < 20
+
+
+def test_texts_that_share_an_identifier_are_kept_apart(docs):
+    text = "The first bus is late. The second bus is full. The third bus is gone."
+    other = "A tram has no wheels. A train has no driver. A ferry has no captain."
+    table = docs([(1, text, "en", "s"), (2, text, "en", "s"), (2, other, "en", "s")])
+    out = sentence_dedup.drop_repeated_sentences(table).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in out) == [(1, 0), (2, 0), (2, 3)]
