@@ -111,9 +111,10 @@ class LanguageModel:
 def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
     """The labels with the greatest sum of scores, less ``penalty`` for each change of label."""
     best = int(np.argmax(scores.sum(0)))
-    # If no stretch gains a penalty's worth under another label, no change can pay.
+    # Two stretches under other labels need only one change between them, so no change
+    # can pay only if every stretch gains less than half a penalty.
     gain = np.cumsum(np.vstack((np.zeros((1, scores.shape[1])), scores - scores[:, [best]])), 0)
-    if (gain - np.minimum.accumulate(gain, 0)).max() < penalty:
+    if (gain - np.minimum.accumulate(gain, 0)).max() < penalty / 2:
         return np.full(len(scores), best)
     came = np.empty(scores.shape, np.int64)
     stay, value = np.arange(scores.shape[1]), np.zeros(scores.shape[1])

@@ -21,6 +21,11 @@ def test_best_path_equals_trying_all_paths():
         assert abs(value(language.best_path(scores, 5.0)) - best) < 1e-9
 
 
+def test_best_path_may_avoid_the_label_with_the_greatest_total():
+    scores = np.array([[14.0, -20.0, 0.0], [-20.0, 14.0, 0.0]])
+    assert language.best_path(scores, 15.0).tolist() == [0, 1]
+
+
 def test_held_out_accuracy(spark, root):
     out = document_language(spark, f"{root}/sf0.01")
     truth = documents(spark, f"{root}/sf0.01").select("doc_id", "lang")
