@@ -1,6 +1,7 @@
 """Corpus jobs over the ``documents`` table, with production settings.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame with one row per document.
+Each takes ``(spark, data_dir)`` and returns a DataFrame with one row per document;
+``nearest_vectors`` searches the ``embeddings`` table instead.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatcast.llm import byte_bpe, exact_dedup, language, mixing, personal_data, ppm, quality, repeats, sentence_dedup, simhash
+from seatcast.llm import (byte_bpe, exact_dedup, fill_in_middle, language, mixing, personal_data, ppm, quality,
+                          repeats, resampling, sentence_dedup, simhash, top_k)
 from seatcast.llm.staging import staged
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -124,3 +126,24 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(personal_data.described(F.col("found")).cast("binary"), 256)
         .alias("base_sha256"), personal_data.described(everything).alias("spans"))
+
+
+def rearranged_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and cuts of each document for fill-in-the-middle training, with digests of the
+    rearranged text and of the text restored from it."""
+    moved = fill_in_middle.fill_in_middle(documents(spark, data_dir)).withColumn(
+        "output_sha256", F.sha2(F.col("output").cast("binary"), 256))
+    return fill_in_middle.restored(moved).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.sha2(F.col("text").cast("binary"), 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one, by exact inner product."""
+    return top_k.nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of each document towards the benchmark texts, and the rank of those drawn by it."""
+    target = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return resampling.resample(documents(spark, data_dir), target)
