@@ -70,8 +70,9 @@ def with_segment_support(rows: DataFrame, support: DataFrame, key=C.SEGMENT_KEY,
             .withColumn(out, F.coalesce(F.col(out), F.lit(0).cast("bigint"))))
 
 
-def compaction_columns(roster: DataFrame) -> DataFrame:
-    """Modelling columns with narrow types and a ``month`` partition column.
+def compaction_columns(roster: DataFrame, *more: str) -> DataFrame:
+    """Modelling columns with narrow types, those in ``more`` as they are, and a ``month``
+    partition column.
 
     hour and seat_capacity become tinyint, is_holiday 1/0, NaN headways and
     standing times NULL.  Casts that would overflow fail under ANSI mode.
@@ -82,4 +83,4 @@ def compaction_columns(roster: DataFrame) -> DataFrame:
         if name in ("headway_sec", "standing_seconds"):
             c = C.nan_to_null(name)
         cols.append(c.cast(typ).alias(name))
-    return roster.select(*cols, C.month_start().alias("month"))
+    return roster.select(*cols, *more, C.month_start().alias("month"))

@@ -17,29 +17,6 @@ from pyspark.sql import functions as F
 from seatcast.functions import columns as C
 from seatcast.functions.broadcast import sized_broadcast
 
-# Raw card fields and the names they get: field 9 boarding time, 24 route,
-# 25 settlement company, 28 boarding stop, 30 alighting stop, 34 rider type,
-# 45 transport code.
-CARD_FIELD_NAMES = {
-    9: "board_datetime",
-    24: "route_id",
-    25: "settle_id",
-    28: "board_stop_id",
-    30: "alight_stop_id",
-    34: "usertype_code",
-    45: "transport_code",
-}
-
-
-def from_card_fields(raw: DataFrame, field_prefix: str = "field_") -> DataFrame:
-    """Name numbered raw card fields (``field_9`` ...) after their meaning.
-
-    Other columns pass through unchanged.
-    """
-    renames = {f"{field_prefix}{n}": name for n, name in CARD_FIELD_NAMES.items()}
-    return raw.select(*[F.col(c).alias(renames.get(c, c)) for c in raw.columns])
-
-
 def distinct_taps(taps: DataFrame, columns: Sequence[str] | None = None,
                   with_arrival: bool = False) -> DataFrame:
     """One row per ``tap_id`` over ``columns`` (tap_id is always kept).

@@ -79,11 +79,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Recursively delete ``path``; callers only pass folders they created."""
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Names of the files and folders in ``folder`` that match a glob pattern."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    hpath = jvm.org.apache.hadoop.fs.Path(folder, pattern)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return [status.getPath().getName() for status in found or []]

@@ -3,8 +3,7 @@
 Schemas are declared rather than inferred, so a job fails early on a changed
 feed and Parquet column pruning and filter pushdown apply from the first
 operator.  A table is a Parquet file or folder named ``<name>.parquet`` below
-a data folder; daily roster deliveries can also be read from a folder of
-``roster_*.parquet`` files with :func:`read_daily_roster`.
+a data folder; daily roster files are read with :func:`read_daily_roster`.
 """
 
 from __future__ import annotations
@@ -98,8 +97,6 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
 
-def read_daily_roster(spark: SparkSession, folder: str, columns=None,
-                      pattern: str = "roster_*.parquet") -> DataFrame:
-    """Read every daily roster file in ``folder`` that matches ``pattern``."""
-    df = spark.read.schema(ROSTER).option("pathGlobFilter", pattern).parquet(folder)
-    return df.select(*columns) if columns else df
+def read_daily_roster(spark: SparkSession, *paths: str) -> DataFrame:
+    """The rows of daily roster files, with the roster's declared schema."""
+    return spark.read.schema(ROSTER).parquet(*paths)
