@@ -77,7 +77,7 @@ def merge_new_files(spark: SparkSession, folder: str, table: str,
         return MergeReport(last, 0, 0)
     run, batch = last + 1, uuid.uuid4().hex
     counted = Observation("merged roster")
-    rows = read_daily_roster(spark, *[f"{folder}/{name}" for name in new])
+    rows = read_daily_roster(spark, folder, new)
     # Rebalancing gives each month as many files as its rows fill, also in a one-day batch.
     (compaction_columns(rows, "service_date").observe(counted, F.count(F.lit(1)).alias("rows"))
      .hint("rebalance", "month").write.partitionBy("month").parquet(f"{table}/rows/batch={batch}"))

@@ -97,6 +97,9 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
 
-def read_daily_roster(spark: SparkSession, *paths: str) -> DataFrame:
-    """The rows of daily roster files, with the roster's declared schema."""
-    return spark.read.schema(ROSTER).parquet(*paths)
+def read_daily_roster(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """The rows of the named daily roster files in ``folder``.
+
+    The folder is listed once, whatever the number of files, and others are not opened.
+    """
+    return spark.read.schema(ROSTER).parquet(folder).where(F.col("_metadata.file_name").isin(names))

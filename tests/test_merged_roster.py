@@ -20,7 +20,11 @@ def days(spark, root):
 
 
 def deliver(rows, folder, name):
-    rows.coalesce(1).write.parquet(f"{folder}/roster_{name}.parquet")
+    os.makedirs(folder, exist_ok=True)
+    written = f"{os.path.dirname(folder)}/written-{name}"
+    rows.coalesce(1).write.parquet(written)
+    part, = (f for f in os.listdir(written) if f.startswith("part-"))
+    os.rename(f"{written}/{part}", f"{folder}/roster_{name}.parquet")
 
 
 def contents(spark, table):
