@@ -7,11 +7,9 @@ the same eight features: five categoricals indexed in binary string order
 and three numbers.  A missing headway is encoded as -1, below every real
 headway, so trees can split it off without dropping the row.
 
-Model A's trees see every categorical as the smoothed mean label of its
-category in the training rows, so they can group any number of categories.
-Model B learns from few riders, and such means of thinly seen stops would give
-away their own labels; its trees split routes and stops as ordered codes, and
-weekday and weather by any subset.  Neither way depends on how much data there is.
+The trees see every categorical as the smoothed mean label of its category, so
+they can group any number of categories.  While they learn, a ride's own label
+stays out of the means that it sees (see :mod:`seatcast.ml.categories`).
 
 A fitted model is one ``PipelineModel``: preparer (SQL), category indexers,
 category levels, vector assembler, boosted trees.  It scores raw roster-shaped
@@ -28,8 +26,9 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import (SQLTransformer, StringIndexer, StringIndexerModel, TargetEncoder,
                                 TargetEncoderModel, VectorAssembler)
 from pyspark.ml.regression import GBTRegressor
@@ -37,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatcast.functions import columns as C
+from seatcast.ml.categories import LEVELS, category_sums, levels_of_other_folds, with_levels
 
 MISSING_HEADWAY = -1.0
 # Columns the preparer adds (raw features as model inputs) and the indexed categoricals.
@@ -57,12 +57,17 @@ class BoostParams:
     min_rows_per_leaf: int = 100
     subsampling_rate: float = 1.0
     seed: int = 42
-    # Training rows' worth of the overall mean label mixed into each category's mean.
-    category_smoothing: float = 100.0
+    # Training rows' worth of the overall mean label mixed into each category's mean.  Standing
+    # times vary far more from ride to ride than whether a rider stands, so B needs more.
+    standing_smoothing: float = 100.0
+    seconds_smoothing: float = 1000.0
 
     def as_dict(self) -> dict:
         return asdict(self)
 
+    def smoothing(self, kind: str) -> float:
+        return self.standing_smoothing if kind == "A" else self.seconds_smoothing
+
 
 def depth_for_leaves(leaves: int) -> int:
     """Nearest level-wise depth for a leaf budget (31 -> 5, 127 -> 7)."""
@@ -92,24 +97,12 @@ def fit_indexers(prepared: DataFrame) -> StringIndexerModel:
                          handleInvalid="keep").fit(prepared)
 
 
-LEVELS = tuple(f"{c}_level" for c in C.CATEGORICAL_FEATURES)
-# Categoricals with a small vocabulary, which model B's trees may split by any subset.
-SUBSET_FEATURES = ("weekday", "weather")
-
-
-def mean_levels(indexed: DataFrame, smoothing: float) -> TargetEncoderModel:
+def mean_levels(indexed: DataFrame, kind: str, smoothing: float) -> TargetEncoderModel:
     """Stage replacing each category index by its smoothed mean label; the extra
     index for unseen or NULL values gets the overall mean."""
-    return TargetEncoder(inputCols=list(INDEXED), outputCols=list(LEVELS), labelCol=label_of("A"),
-                         targetType="binary", handleInvalid="keep", smoothing=smoothing).fit(indexed)
-
-
-def code_levels() -> SQLTransformer:
-    """Stage passing category indexes on, as plain numbers but for ``SUBSET_FEATURES``."""
-    # "+ 0.0" makes a new expression, which no longer counts as a category.
-    levels = ", ".join(f"{i} AS {out}" if c in SUBSET_FEATURES else f"{i} + 0.0 AS {out}"
-                       for c, i, out in zip(C.CATEGORICAL_FEATURES, INDEXED, LEVELS))
-    return SQLTransformer(statement=f"SELECT *, {levels} FROM __THIS__")
+    return TargetEncoder(inputCols=list(INDEXED), outputCols=list(LEVELS), labelCol=label_of(kind),
+                         targetType="binary" if kind == "A" else "continuous", handleInvalid="keep",
+                         smoothing=smoothing).fit(indexed)
 
 
 def assembler() -> VectorAssembler:
@@ -145,45 +138,66 @@ def label_of(kind: str) -> str:
     return "y" if kind == "A" else "standing_seconds"
 
 
-def fit_model(train: DataFrame, kind: str, params: BoostParams) -> PipelineModel:
-    """Fit preparer, indexers, category levels, assembler and boosted trees as one pipeline.
+def fit_trees(assembled: DataFrame, kind: str, params: BoostParams):
+    """Boosted trees for rows of ``features`` and a label.
 
-    ``kind`` is 'A' (label ``y``) or 'B' (label ``standing_seconds``).  The
-    assembled training rows are persisted while the trees are grown, since
-    every boosting round reads them again, and spread over all cores in
-    partitions of bounded size.
+    The rows are persisted while the trees are grown, since every boosting round reads
+    them again, and spread over all cores in partitions of bounded size.
     """
-    prep = preparer()
-    rows = prep.transform(train)
-    indexers = fit_indexers(rows)
-    est = classifier(params) if kind == "A" else regressor(params)
     label = label_of(kind)
-    indexed = indexers.transform(rows)
-    features = F.col("features")
-    if kind == "A":
-        levels = mean_levels(indexed, params.category_smoothing)
-        # The encoder leaves its means marked as categories; empty metadata makes them numbers.
-        features = features.alias("features", metadata={})
-    else:
-        levels = code_levels()
-        # Subset splits need a bin for each value and one for unseen or NULL values.
-        values = dict(zip(C.CATEGORICAL_FEATURES, indexers.labelsArray))
-        est.setMaxBins(max(FEATURE_BINS, *[len(values[c]) + 1 for c in SUBSET_FEATURES]))
-    assembled = assembler().transform(levels.transform(indexed)).select(
-        features, F.col(label).cast("double").alias(label))
-    n = assembled.count()
+    # The encoder leaves its means marked as categories; empty metadata makes them numbers.
+    rows = assembled.select(F.col("features").alias("features", metadata={}),
+                            F.col(label).cast("double").alias(label))
     # Every core gets a share; partitions only multiply once they would exceed
     # ROWS_PER_FIT_PARTITION rows.
-    parts = max(train.sparkSession.sparkContext.defaultParallelism,
-                math.ceil(n / ROWS_PER_FIT_PARTITION))
-    prepared = assembled.repartition(parts).persist()
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism,
+                math.ceil(rows.count() / ROWS_PER_FIT_PARTITION))
+    prepared = rows.repartition(parts).persist()
     try:
-        trees = est.fit(prepared)
+        return (classifier(params) if kind == "A" else regressor(params)).fit(prepared)
     finally:
         prepared.unpersist()
+
+
+def learning_rows(train: DataFrame, kind: str, params: BoostParams) -> DataFrame:
+    """Training rows with ``features`` as the trees see them while they learn."""
+    rows = preparer().transform(train)
+    levels = levels_of_other_folds(category_sums(rows, label_of(kind)), params.smoothing(kind))
+    return assembler().transform(with_levels(rows, levels))
+
+
+def fit_model(train: DataFrame, kind: str, params: BoostParams) -> PipelineModel:
+    """Fit preparer, indexers, category levels, assembler and boosted trees as one pipeline.
+
+    ``kind`` is 'A' (label ``y``) or 'B' (label ``standing_seconds``).
+    """
+    prep = preparer()
+    rows = prep.transform(train)
+    indexers = fit_indexers(rows)
+    levels = mean_levels(indexers.transform(rows), kind, params.smoothing(kind))
+    trees = fit_trees(learning_rows(train, kind, params), kind, params)
     return PipelineModel(stages=[prep, indexers, levels, assembler(), trees])
 
 
+def truncated(model: PipelineModel, rounds: int) -> PipelineModel:
+    """The model with only its first ``rounds`` trees; nothing is fitted.
+
+    Boosting adds trees one by one, so this is the model that stopping there would have given.
+    """
+    trees = trees_of(model)
+    if rounds >= trees.getNumTrees:
+        return model
+    whole, gateway = trees._java_obj, SparkContext._active_spark_context._gateway
+    tree_type = gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    kept, weights = gateway.new_array(tree_type, rounds), gateway.new_array(gateway.jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(whole.trees(), trees.treeWeights[:rounds])):
+        kept[i], weights[i] = tree, weight
+    package = gateway.jvm.org.apache.spark.ml
+    package = package.classification if isinstance(trees, GBTClassificationModel) else package.regression
+    cut = type(trees)(getattr(package, type(trees).__name__)(whole.uid(), kept, weights))
+    return with_trees(model, trees._copyValues(cut))
+
+
 def features_of(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with the ``features`` vector the model's trees see."""
     out = rows

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatcast.functions import columns as C
-from seatcast.ml.pipeline import BoostParams, features_of, fit_model, trees_of, with_trees
+from seatcast.ml.pipeline import BoostParams, features_of, fit_model, learning_rows, trees_of
 from seatcast.operators.roster import drop_unalighted, with_label
 
 # Probability threshold for the standing class.
@@ -78,7 +78,8 @@ def score_two_stage(model_a: PipelineModel, model_b: PipelineModel, rows: DataFr
     return b.select(*keep, "proba", seconds.alias("seconds"))
 
 
-def learning_curve(model: PipelineModel, kind: str, train: DataFrame, valid: DataFrame) -> DataFrame:
+def learning_curve(model: PipelineModel, kind: str, train: DataFrame, valid: DataFrame,
+                   params: BoostParams) -> DataFrame:
     """(model, round, train_loss, valid_loss) for every boosting round.
 
     Losses are mean log loss for A and mean squared error for B.  MLlib's
@@ -87,12 +88,9 @@ def learning_curve(model: PipelineModel, kind: str, train: DataFrame, valid: Dat
     """
     trees = trees_of(model)
     scale = 0.5 if kind == "A" else 1.0
-    if kind == "A":
-        tr = trees.evaluateEachIteration(features_of(model, train))
-        va = trees.evaluateEachIteration(features_of(model, valid))
-    else:
-        tr = trees.evaluateEachIteration(features_of(model, train), "squared")
-        va = trees.evaluateEachIteration(features_of(model, valid), "squared")
+    loss = () if kind == "A" else ("squared",)
+    tr = trees.evaluateEachIteration(learning_rows(train, kind, params), *loss)
+    va = trees.evaluateEachIteration(features_of(model, valid), *loss)
     spark = train.sparkSession
     rows = [(kind, i + 1, float(t) * scale, float(v) * scale) for i, (t, v) in enumerate(zip(tr, va))]
     return spark.createDataFrame(rows, "model string, round int, train_loss double, valid_loss double")
@@ -120,19 +118,6 @@ def early_stop(curves: DataFrame, patience: int = PATIENCE) -> DataFrame:
                        F.col("stopped_round").cast("int"))
 
 
-def truncated(model: PipelineModel, rounds: int, train: DataFrame, kind: str,
-              params: BoostParams) -> PipelineModel:
-    """The model refitted with ``rounds`` rounds and the same seed.
-
-    With the whole sample and all features used per tree, boosting is
-    deterministic, so the refit equals the first ``rounds`` trees.
-    """
-    if rounds >= trees_of(model).getNumTrees:
-        return model
-    refit = fit_model(train, kind, BoostParams(**{**params.as_dict(), "rounds": rounds}))
-    return with_trees(model, trees_of(refit))
-
-
 def tree_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """The saved boosted-tree stage of a pipeline as a node table."""
     return spark.read.parquet(f"{model_path.rstrip('/')}/stages/*_GBT*/data")

@@ -5,16 +5,14 @@ weights); model B predicts standing seconds for riders who stood (squared
 loss).  Fits are cached in the workspace's model store, so scoring and
 explanation jobs reuse them.
 
-Default boosting settings are sized for a single machine: ``BoostParams()``
-(40 rounds of depth-3 trees, rate 0.1).  The reference deployment setting,
-3,000 rounds of 127-leaf trees, is ``REFERENCE_DEPLOY_PARAMS`` and can be
-passed to any job.
+Models for deployment take ``DEPLOY_PARAMS``, 3,000 rounds of 127-leaf trees, which
+fits take hours for.  All other jobs default to ``TRAIN_PARAMS``, 40 rounds of
+depth-3 trees, which one machine fits in seconds; any job can be given others.
 """
 
 from __future__ import annotations
 
 import logging
-import time
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 
 from seatcast.functions import columns as C
 from seatcast.ml import training as TR
-from seatcast.ml.pipeline import BoostParams, depth_for_leaves, trees_of
+from seatcast.ml.pipeline import BoostParams, depth_for_leaves, trees_of, truncated
 from seatcast.ml.store import StoredPair, stored_pair
 from seatcast.operators import metrics as M
 from seatcast.session import fresh_path, work_path
@@ -32,9 +30,8 @@ from seatcast.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 TRAIN_PARAMS = BoostParams()
-DEPLOY_PARAMS = BoostParams()
-REFERENCE_DEPLOY_PARAMS = BoostParams(rounds=3000, max_depth=depth_for_leaves(127),
-                                      learning_rate=0.1, min_rows_per_leaf=20)
+DEPLOY_PARAMS = BoostParams(rounds=3000, max_depth=depth_for_leaves(127),
+                            learning_rate=0.1, min_rows_per_leaf=20)
 # Grid of (rounds, depth) compared by the parameter sweep.
 SWEEP_GRID = ((20, 2), (40, 3), (40, 4))
 
@@ -57,7 +54,7 @@ def training_pair(spark: SparkSession, data_dir: str, params: BoostParams = TRAI
     return stored_pair(spark, data_dir, "train", params, frames)
 
 
-def deployed_pair(spark: SparkSession, data_dir: str, params: BoostParams = DEPLOY_PARAMS) -> StoredPair:
+def deployed_pair(spark: SparkSession, data_dir: str, params: BoostParams = TRAIN_PARAMS) -> StoredPair:
     """A and B fitted on every clean ride, as deployed."""
     def frames():
         rows = TR.clean_rows(Tables(spark, data_dir).roster)
@@ -96,24 +93,24 @@ def learning_curves(spark: SparkSession, data_dir: str, rounds: int = TRAIN_PARA
     params = _params(rounds, TRAIN_PARAMS.max_depth, TRAIN_PARAMS.learning_rate)
     pair = training_pair(spark, data_dir, params)
     train_a, valid_a, train_b, valid_b = TR.temporal_frames(Tables(spark, data_dir).roster)
-    return (TR.learning_curve(pair.a, "A", train_a, valid_a)
-            .unionByName(TR.learning_curve(pair.b, "B", train_b, valid_b)))
+    return (TR.learning_curve(pair.a, "A", train_a, valid_a, params)
+            .unionByName(TR.learning_curve(pair.b, "B", train_b, valid_b, params)))
 
 
 def early_stopping_round(spark: SparkSession, data_dir: str, max_rounds: int = 60,
                          patience: int = TR.PATIENCE) -> DataFrame:
-    """Best round per model under early stopping; both models are refitted to
-    their best round with the same seed and saved."""
+    """Best round per model under early stopping; both models are cut to their
+    best round, which equals a refit with as many rounds, and saved."""
     params = _params(max_rounds, TRAIN_PARAMS.max_depth, TRAIN_PARAMS.learning_rate)
     pair = training_pair(spark, data_dir, params)
     train_a, valid_a, train_b, valid_b = TR.temporal_frames(Tables(spark, data_dir).roster)
-    curves = (TR.learning_curve(pair.a, "A", train_a, valid_a)
-              .unionByName(TR.learning_curve(pair.b, "B", train_b, valid_b)))
+    curves = (TR.learning_curve(pair.a, "A", train_a, valid_a, params)
+              .unionByName(TR.learning_curve(pair.b, "B", train_b, valid_b, params)))
     stops = TR.early_stop(curves, patience).persist()
     best = {r["model"]: r["best_round"] for r in stops.collect()}  # two rows
     out = fresh_path(spark, "early_stopped")
-    TR.truncated(pair.a, best["A"], train_a, "A", params).write().overwrite().save(f"{out}/A")
-    TR.truncated(pair.b, best["B"], train_b, "B", params).write().overwrite().save(f"{out}/B")
+    truncated(pair.a, best["A"]).write().overwrite().save(f"{out}/A")
+    truncated(pair.b, best["B"]).write().overwrite().save(f"{out}/B")
     return stops
 
 
@@ -173,14 +170,10 @@ def train_holdout_models(spark: SparkSession, data_dir: str, max_rounds: int = 6
     params = _params(max_rounds, TRAIN_PARAMS.max_depth, TRAIN_PARAMS.learning_rate)
     pair = training_pair(spark, data_dir, params)
     train_a, valid_a, train_b, valid_b = TR.temporal_frames(Tables(spark, data_dir).roster)
-    curves = (TR.learning_curve(pair.a, "A", train_a, valid_a)
-              .unionByName(TR.learning_curve(pair.b, "B", train_b, valid_b)))
+    curves = (TR.learning_curve(pair.a, "A", train_a, valid_a, params)
+              .unionByName(TR.learning_curve(pair.b, "B", train_b, valid_b, params)))
     best = {r["model"]: r["best_round"] for r in TR.early_stop(curves, patience).collect()}
-    start = time.perf_counter()
-    model_a = TR.truncated(pair.a, best["A"], train_a, "A", params)
-    refitted_a = time.perf_counter()
-    model_b = TR.truncated(pair.b, best["B"], train_b, "B", params)
-    refitted_b = time.perf_counter()
+    model_a, model_b = truncated(pair.a, best["A"]), truncated(pair.b, best["B"])
     out = fresh_path(spark, "holdout_models")
     model_a.write().overwrite().save(f"{out}/A")
     model_b.write().overwrite().save(f"{out}/B")
@@ -197,9 +190,7 @@ def train_holdout_models(spark: SparkSession, data_dir: str, max_rounds: int = 6
                **{k: row[k] for k in ("train_rows_a", "valid_rows_a", "train_rows_b", "valid_rows_b",
                                       "auc", "accuracy", "mae", "rmse")},
                trees_a=best["A"], trees_b=best["B"],
-               # The search for the best round and the refit to it.
-               fit_seconds_a=pair.fit_seconds["A"] + refitted_a - start,
-               fit_seconds_b=pair.fit_seconds["B"] + refitted_b - refitted_a,
+               fit_seconds_a=pair.fit_seconds["A"], fit_seconds_b=pair.fit_seconds["B"],
                gains_a=_gains(spark, f"{out}/A", "A"), gains_b=_gains(spark, f"{out}/B", "B"))
     return result.select("train_rows_a", "valid_rows_a", "train_rows_b", "valid_rows_b",
                          "auc", "accuracy", "mae", "rmse")
@@ -221,6 +212,11 @@ def train_deploy_models(spark: SparkSession, data_dir: str, params: BoostParams
                                       "trees_b int, fit_seconds_a double, fit_seconds_b double")
 
 
+def train_trial_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployment refit with the few rounds of ``TRAIN_PARAMS``, to try out a release."""
+    return train_deploy_models(spark, data_dir, TRAIN_PARAMS, run_label="trial")
+
+
 def parameter_sweep(spark: SparkSession, data_dir: str, grid=SWEEP_GRID,
                     runs: str | None = None) -> DataFrame:
     """Fit both models for every (rounds, depth) point on one temporal split,

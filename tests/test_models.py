@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from seatcast.ml import training as TR
+from seatcast.ml.pipeline import BoostParams, fit_model, trees_of, truncated
 from seatcast.plans import modelling as JM
 from seatcast.sources.runs import append_run, compare_runs, read_runs
 from seatcast.sources.tables import Tables, table_version
@@ -66,6 +67,19 @@ def test_early_stop_rule_on_a_made_up_curve(spark):
     assert (r["best_round"], r["stopped_round"], r["best_valid_loss"]) == (3, 33, 3.0)
 
 
+def test_cut_model_scores_like_a_refit(spark, data, scratch):
+    params = BoostParams(**{**JM.TRAIN_PARAMS.as_dict(), "rounds": 6})
+    shorter = BoostParams(**{**params.as_dict(), "rounds": 3})
+    train_a, _, train_b, _ = TR.temporal_frames(Tables(spark, data).roster)
+    for kind, train, score in (("A", train_a, TR.score_proba), ("B", train_b, TR.score_seconds)):
+        cut = truncated(fit_model(train, kind, params), 3)
+        cut.write().save(f"{scratch}/{kind}")
+        assert trees_of(cut).getNumTrees == 3
+        refit = score(fit_model(train, kind, shorter), train).orderBy("ride_id").collect()
+        assert score(cut, train).orderBy("ride_id").collect() == refit
+        assert score(PipelineModel.load(f"{scratch}/{kind}"), train).orderBy("ride_id").collect() == refit
+
+
 def test_importances_add_up(spark, data):
     splits = JM.split_importance(spark, data).collect()
     gains = JM.gain_importance(spark, data).collect()
