@@ -43,12 +43,12 @@ def encode(rows: DataFrame, dictionary: DataFrame,
     """Replace each categorical by its code; NULL or unseen values get the
     feature's extra code (its number of categories).  Other columns pass."""
     dictionary = dictionary.select("feature", "value", "code")
-    sizes = cardinalities(dictionary)
     out = rows
     for f in features:
         codes = dictionary.where(F.col("feature") == f).select(
             F.col("value").alias(f"_v_{f}"), F.col("code").alias(f"_c_{f}"))
-        size = sizes.where(F.col("feature") == f).select(F.col("categories").alias(f"_n_{f}"))
+        # Always one row, also for a feature without any category.
+        size = codes.agg(F.count(F.lit(1)).alias(f"_n_{f}"))
         out = (out.join(sized_broadcast(codes), F.col(f).cast("string") == F.col(f"_v_{f}"), "left")
                .crossJoin(F.broadcast(size)))
         out = out.withColumn(f, F.coalesce(F.col(f"_c_{f}"), F.col(f"_n_{f}").cast("int"))).drop(

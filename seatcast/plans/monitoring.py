@@ -73,8 +73,8 @@ def feature_drift(spark: SparkSession, data_dir: str, cutoff: str = C.TEMPORAL_C
         values.withColumn("_old_share", share("old")).withColumn("_new_share", share("new"))
         .groupBy("feature").agg(
             missing("old").alias("missing_old"), missing("new").alias("missing_new"),
-            F.sum(F.when(F.col("old") == 0, F.col("_new_share")).when(
-                F.col("_new_share").isNotNull(), 0.0)).alias("unseen_share"),
+            F.sum(F.when(F.col("_old_share").isNotNull() & F.col("_new_share").isNotNull(), F.when(
+                F.col("old") == 0, F.col("_new_share")).otherwise(0.0))).alias("unseen_share"),
             (F.sum(F.abs(F.col("_old_share") - F.col("_new_share"))) / 2).alias("distance")))
 
     headways = (rows.select(C.nan_to_null("headway_sec").cast("double").alias("value"), old.alias("old"))
@@ -90,7 +90,9 @@ def feature_drift(spark: SparkSession, data_dir: str, cutoff: str = C.TEMPORAL_C
     headway_drift = totals.crossJoin(distance).select(
         F.lit("headway_sec").alias("feature"), "missing_old", "missing_new",
         F.lit(None).cast("double").alias("unseen_share"), "distance")
-    return discrete_drift.unionByName(headway_drift)
+    # A roster without rides has no row for a category; every feature gets one.
+    features = spark.createDataFrame([(f,) for f in C.FEATURES], "feature string")
+    return features.join(discrete_drift.unionByName(headway_drift), "feature", "left")
 
 
 def delivery_status(roster: DataFrame, rider_types: DataFrame, holidays: DataFrame) -> DataFrame:

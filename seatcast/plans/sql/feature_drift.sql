@@ -25,9 +25,11 @@ running AS (
   SELECT abs(sum(so) OVER w - sum(sn) OVER w) AS gap FROM shares WHERE feature = 'headway_sec'
   WINDOW w AS (ORDER BY value::DOUBLE)),
 drift AS (
-  SELECT feature, sum(CASE WHEN o = 0 THEN sn ELSE sn * 0 END) AS unseen, sum(abs(so - sn)) / 2 AS distance
+  SELECT feature, sum(CASE WHEN so IS NOT NULL THEN CASE WHEN o = 0 THEN sn ELSE sn * 0 END END) AS unseen, sum(abs(so - sn)) / 2 AS distance
   FROM shares GROUP BY feature)
 SELECT feature, missing_old, missing_new,
   CASE WHEN feature <> 'headway_sec' THEN unseen END AS unseen_share,
   CASE WHEN feature <> 'headway_sec' THEN distance ELSE (SELECT max(gap) FROM running) END AS distance
-FROM missing LEFT JOIN drift USING (feature)
+FROM (SELECT unnest(['route_id', 'board_stop_id', 'alight_stop_id', 'weekday', 'weather', 'hour', 'is_holiday',
+                     'headway_sec']) AS feature)
+  LEFT JOIN missing USING (feature) LEFT JOIN drift USING (feature)
