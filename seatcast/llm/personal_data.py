@@ -4,10 +4,10 @@ Patterns find e-mail and IP addresses, card and phone numbers.  Their values are
 the protected entities.  A term that occurs with an entity may reveal it even
 after the entity itself is masked, such as a rare surname beside an address.  How
 strongly is estimated from the whole corpus: the share of the documents with the
-term that hold the entity, P(entity | term).  A log-likelihood ratio, which also
-holds for rare events, tells whether so few documents can agree by chance.  Terms
-over both thresholds are marked wherever they occur, also in documents without the
-entity, as there they disclose it too.
+term that hold the entity, P(entity | term).  At least ``MIN_TEXTS`` different texts
+must hold both, and a log-likelihood ratio, which also holds for rare events, tells
+whether they can agree by chance.  Terms over these thresholds are marked wherever
+they occur, also in documents without the entity, as there they disclose it too.
 
 All of this is DataFrame code.  Positions are code points, ends exclusive.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatcast.functions.broadcast import sized_broadcast
 from seatcast.llm.staging import staged
 
 # Possessive quantifiers and the looks behind keep matching linear on long runs.
@@ -38,6 +39,8 @@ WORD = r"\p{L}++"
 WORD_BESIDE_HAN = rf"(?:(?!{HAN})\p{{L}})++"
 HAN_TERM = rf"(?=({HAN}{{2}}|(?<!{HAN}){HAN}(?!{HAN})))"
 MAX_DISCLOSURE = 0.5
+# A word met once, beside an address, says nothing about it, however large the corpus is.
+MIN_TEXTS = 2
 # Chance makes a term and an entity agree as well as this once in 10,000 pairs.
 MIN_LIKELIHOOD_RATIO = 15.13
 
@@ -125,6 +128,37 @@ def term_spans(text: Column, terms: Column, found: Column) -> Column:
                            m["end"].alias("end"), F.lower(m["value"]).alias("value")))
 
 
+def revealing_terms(rows: DataFrame, max_disclosure: float) -> DataFrame:
+    """(term): the terms that give an entity of some document away.
+
+    ``rows`` has the ``key`` of each text, its ``entities`` and its ``terms``.  Only entities of
+    several texts count, and only terms that are rare enough to reveal one are paired with them.
+    """
+    held = (rows.where(F.size("entities") > 0).select("key", F.explode("entities").alias("entity"))
+            .groupBy("entity", "key").agg(F.count("*").alias("copies")))
+    shared = held.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("most")).where(
+        F.col("texts") >= MIN_TEXTS).drop("texts")
+    held = staged(held.join(sized_broadcast(shared), "entity"), "shared-entities")
+    # What each text's most frequent entity allows its terms to occur at most.
+    texts = held.groupBy("key").agg(F.max("most").alias("bound"))
+    beside = staged(rows.where(F.size("entities") > 0).dropDuplicates(["key"]).join(sized_broadcast(texts), "key")
+                    .select("key", "bound", F.explode("terms").alias("term")), "terms-beside-entities")
+    candidates = beside.groupBy("term").agg(F.max("bound").alias("bound"))
+    rare = staged(rows.select(F.explode("terms").alias("term")).join(sized_broadcast(candidates), "term")
+                  .groupBy("term", "bound").agg(F.count("*").alias("documents"))
+                  .where(F.col("bound") > max_disclosure * F.col("documents")), "rare-terms")
+    together, documents, most = F.col("together"), F.col("documents"), F.col("most")
+    total = F.lit(rows.count())
+    return (beside.join(sized_broadcast(rare.drop("bound")), "term").join(held, "key")
+            .where(most > max_disclosure * documents)
+            .groupBy("entity", "term", "documents", "most")
+            .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+            .where((F.col("texts") >= MIN_TEXTS) & (together > max_disclosure * documents)
+                   & (together * total > documents * most)
+                   & (likelihood_ratio(together, documents, most, total) > MIN_LIKELIHOOD_RATIO))
+            .select("term").distinct())
+
+
 def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """Spans of personal data in each document.
 
@@ -132,7 +166,7 @@ def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE)
     input row: ``doc_id``, ``found`` (pattern matches) and ``terms`` (revealing
     terms), both arrays of (start, rank, end, value) in order, where ``rank`` is the
     place in ``KINDS``.  NULL and empty texts have none.  Copies of a text count as
-    one document, so they alone never make a term revealing.
+    one text, so they alone never make a term revealing.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = staged(rows.select("doc_id", "text", F.xxhash64("text").alias("key"),
@@ -140,28 +174,14 @@ def find_personal_data(docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE)
     # Of the patterns, only addresses hold letters; those are no terms.
     rest = F.when(F.contains("text", F.lit(NEEDS["email"])), F.regexp_replace(
         "text", F.lit(PATTERNS["email"]), F.lit(" "))).otherwise(F.col("text"))
-    texts = staged(rows.select(
+    words = rows.select(
         "key", F.array_distinct(F.transform("found", lambda span: F.xxhash64(F.lower(span["value"]))))
         .alias("entities"), F.array_distinct(F.transform(terms_in(rest), F.lower)).alias("terms"))
-        .dropDuplicates(["key"]), "terms")
-
-    terms = texts.select("key", F.explode("terms").alias("term"))
-    spread = terms.groupBy("term").agg(F.count("*").alias("documents"))
-    entities = texts.select("key", F.explode("entities").alias("entity"))
-    known = entities.groupBy("entity").agg(F.count("*").alias("most"))
-    # A term in many more documents than the entity can't reveal it.
-    near = (texts.where(F.size("entities") > 0).select("key", F.explode("terms").alias("term"))
-            .join(spread, "term").join(entities.join(known, "entity"), "key")
-            .where(F.col("most") > max_disclosure * F.col("documents")))
-    together, documents, most, total = F.col("together"), F.col("documents"), F.col("most"), F.lit(texts.count())
-    revealing = near.groupBy("entity", "term", "documents", "most").agg(
-        F.count("*").alias("together")).where(
-        (together > max_disclosure * documents) & (together * total > documents * most)
-        & (likelihood_ratio(together, documents, most, total) > MIN_LIKELIHOOD_RATIO)).select("term").distinct()
-    marked = terms.join(revealing, "term").groupBy("key").agg(
-        F.collect_set("term").alias("marked"))
+    revealing = staged(revealing_terms(words, max_disclosure), "revealing-terms")
+    marked = staged(words.select("key", F.explode("terms").alias("term")).join(sized_broadcast(revealing), "term")
+                    .groupBy("key").agg(F.collect_set("term").alias("marked")), "marked")
     spans = F.when(F.col("marked").isNotNull(), term_spans(F.col("text"), F.col("marked"), F.col("found")))
-    return rows.join(marked, "key", "left").select(
+    return rows.join(sized_broadcast(marked), "key", "left").select(
         "doc_id", "found", F.coalesce(spans, F.slice("found", 1, 0)).alias("terms"))
 
 

@@ -83,8 +83,22 @@ def test_terms_are_marked_far_from_the_entity_and_without_it(docs):
     assert (out[5][0].start, out[5][0].end) == (4, 11)
 
 
-def test_terms_are_marked_in_a_corpus_where_each_entity_is_rare(spark, root):
-    assert pii.find_personal_data(documents(spark, f"{root}/sf0.1")).where("size(terms) > 0").count() > 100
+def test_planted_names_are_marked_in_a_large_table_and_single_words_are_not(docs):
+    rng = random.Random(5)
+    common = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(12) for j in range(12)]
+
+    def sentence(i):
+        """Common words and one that no other text has."""
+        once = "".join(chr(97 + int(d)) for d in str(i)) + "once"
+        return " ".join([*rng.choices(common, k=20), once])
+    names = {i: f"Name{chr(97 + i)}xq" for i in range(20)}
+    rows = [f"{sentence(5 * i + j)} {name} {sentence(1000 + 5 * i + j)} {name.lower()}@example.org"
+            for i, name in names.items() for j in range(2 + i % 3)]
+    rows += [f"{sentence(i)} single{i}@example.org" for i in range(2000, 2400)]
+    rows += [sentence(i) for i in range(3000, 6000)]
+    found = [{s.value for s in r.terms} for r in pii.find_personal_data(docs(rows, 8)).collect() if r.terms]
+    assert set().union(*found) == {name.lower() for name in names.values()}
+    assert len(found) == sum(2 + i % 3 for i in names)
 
 
 def test_empty_and_repeated_rows(docs):
