@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatcast.functions.broadcast import fits_broadcast
 from seatcast.llm.staging import staged
 from seatcast.llm.texts import SPACE, RollingHash, mix, pieces, runs, text_bytes
 
@@ -25,7 +26,7 @@ MIN_WORDS = 12
 # however long its sentences are.  It is cut after the word with the smallest hash of
 # every ``CUT_WORDS`` in a row, so equal passages are cut alike whatever precedes them.
 LONGEST = 16
-CUT_WORDS = 6
+CUT_WORDS = 12
 STOPS = [int.from_bytes(stop.encode(), "big") for stop in ".!?։؟۔।॥။።។。！？．｡"]
 
 
@@ -124,26 +125,30 @@ class Sentences:
 
 
 def repeated_spans(docs: DataFrame, span: int = SPAN, min_words: int = MIN_WORDS) -> DataFrame:
-    """(row, at, to): sentences of each span that has an earlier place, end exclusive."""
+    """(row, place): sentences of each span that has an earlier place.
+
+    ``place`` packs two sentence numbers, the first and the end (exclusive), into one long.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             sentences = Sentences(piece.column("text"))
             first, end, hashes = sentences.spans(span, min_words)
             owner = sentences.owner[first]
+            start = sentences.cuts[owner]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": piece.column("doc_id").take(pa.array(owner)),
                 "row": piece.column("row").take(pa.array(owner)),
-                "at": pa.array((first - sentences.cuts[owner]).astype(np.int32)),
-                "to": pa.array((end - sentences.cuts[owner]).astype(np.int32)),
+                "place": pa.array((first - start << 32) + end - start),
                 "span": pa.array(hashes.view(np.int64))})
     kind = docs.schema["doc_id"].dataType.simpleString()
     spans = staged(docs.select("doc_id", "text", row_id().alias("row")).mapInArrow(
-        run, f"doc_id {kind}, row long, at int, to int, span long"), "sentence-spans")
+        run, f"doc_id {kind}, row long, place long, span long"), "sentence-spans")
     # Counts come first, so that a span in a third of all documents is one row in the join.
-    firsts = (spans.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row", "at"))
-                                        .alias("first")).where("n > 1").drop("n"))
-    return spans.join(firsts, "span").where(
-        ~F.struct("doc_id", "row", "at").eqNullSafe(F.col("first"))).select("row", "at", "to")
+    firsts = (spans.groupBy("span").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "row", "place"))
+                                        .alias("first")).where("n > 1")
+              .select("span", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")))
+    return spans.drop("doc_id").join(firsts, "span").where(
+        (F.col("row") != F.col("first_row")) | (F.col("place") != F.col("first_place"))).select("row", "place")
 
 
 def drop_repeated_sentences(docs: DataFrame, span: int = SPAN,
@@ -157,8 +162,8 @@ def drop_repeated_sentences(docs: DataFrame, span: int = SPAN,
     NULL and has no sentences.  Rows that repeat an identifier with its text count
     as one document; rows without an identifier come before all others.
     """
-    places = repeated_spans(docs, span, min_words).groupBy("row").agg(
-        F.collect_set(F.struct("at", "to")).alias("places"))
+    places = staged(repeated_spans(docs, span, min_words).groupBy("row").agg(
+        F.collect_set("place").alias("places")), "repeated-places")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -169,8 +174,8 @@ def drop_repeated_sentences(docs: DataFrame, span: int = SPAN,
                     "places").to_pylist(), strict=True)):
                 a, b = sentences.cuts[i], sentences.cuts[i + 1]
                 gone = np.zeros(b - a, bool)
-                for at in places or []:
-                    gone[at["at"]:at["to"]] = True
+                for place in places or []:
+                    gone[place >> 32:place & 0xFFFFFFFF] = True
                 counts.append(int(gone.sum()))
                 if not counts[-1]:
                     texts.append(text)
@@ -191,7 +196,15 @@ def drop_repeated_sentences(docs: DataFrame, span: int = SPAN,
                 "n_removed": pa.array(counts, pa.int64()), "removed": pa.array(removed, kind),
                 "text": pa.array(texts, pa.string())})
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text", row_id().alias("row")).join(places, "row", "left")
+    texts = docs.select("doc_id", "text", row_id().alias("row"))
+    touched = places.select("row")
+    if fits_broadcast(touched):
+        # Only texts that lose something are shuffled to where their places are.
+        touched = F.broadcast(touched)
+        kept = texts.join(touched, "row", "left_anti").withColumn("places", F.lit(None).cast("array<long>"))
+        texts = texts.join(touched, "row", "left_semi").join(places, "row").unionByName(kept)
+    else:
+        texts = texts.join(places, "row", "left")
     return texts.select("doc_id", "text", "places").mapInArrow(
         run, f"doc_id {kind}, n_sentences long, n_removed long, "
              "removed array<struct<start: long, end: long>>, text string")
