@@ -17,7 +17,7 @@ Standing time (:func:`with_standing_seconds`) follows first-come
 first-served seating: the seated riders are always the first ``C`` still on
 board, so a rider sits once fewer than ``C`` earlier riders remain, which
 happens at ``T``, the ``C``-th latest alighting time among earlier usable
-riders.  ``T`` is found from hour blocks of the trip, so no list grows with
+riders.  ``T`` is found from short runs of boardings, so no list grows with
 the whole trip.
 """
 
@@ -30,6 +30,8 @@ from seatcast.functions import columns as C
 
 TRIP_KEY = ("vehicle_id", "depart_datetime")
 RIDER_ORDER = ("board_datetime", "tap_id")
+# Boardings that share one running list of alighting times.
+RUN_RIDERS = 256
 
 
 def _usable() -> F.Column:
@@ -129,11 +131,11 @@ def with_standing_seconds(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_
 
     Only the ``K`` latest alighting times of the earlier riders matter
     (``K`` = the most seats of any ride), and the K latest of a union are
-    the K latest of the parts' K latest.  So a trip is cut into hour blocks:
-    each block keeps its K latest alighting times (an aggregate), the blocks
-    before it combine theirs (a small per-trip table), and the running list
-    per rider only spans its own block.  Work per task is bounded by the
-    riders of one trip-hour, not by the whole trip.
+    the K latest of the parts' K latest.  So a trip is cut into hours, and an
+    hour into runs of ``RUN_RIDERS`` boardings.  Each run keeps its K latest
+    alighting times, the runs before it combine theirs (a small per-trip
+    table), and the running list per rider only spans its own run.  So even
+    an hour with very many riders costs work in proportion to them.
 
     ``seat_bound``, when given, is a frame whose ``seats`` column holds every
     seat count the rides can have (the table the seats were joined from);
@@ -143,25 +145,29 @@ def with_standing_seconds(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_
     # K: the most seats any ride needs; one row.
     k_source = rides if seat_bound is None else seat_bound
     k_table = F.broadcast(k_source.agg(F.max(F.col(seats).cast("int")).alias("_k")))
-    rides = rides.crossJoin(k_table)
+    boarding = Window.partitionBy(*trip, "_block").orderBy("board_datetime", rider_id)
+    rides = rides.crossJoin(k_table).withColumn(
+        "_run", F.floor((F.row_number().over(boarding) - 1) / RUN_RIDERS).cast("int"))
     usable_alight = F.when(_usable(), F.col("alight_datetime"))
 
     def latest_k(values):
         return F.slice(F.sort_array(values, asc=False), 1, F.greatest(F.col("_k"), F.lit(1)))
 
-    blocks = (rides.groupBy(*trip, "_block", "_k")
-              .agg(latest_k(F.collect_list(usable_alight)).alias("_block_top")))
-    # One row per trip-hour: the running merge over a trip's blocks stays small.
-    before = (Window.partitionBy(*trip).orderBy("_block")
+    runs = (rides.groupBy(*trip, "_block", "_run", "_k")
+            .agg(latest_k(F.collect_list(usable_alight)).alias("_run_top")))
+    # One row per run: the running merge over a trip's runs stays small.
+    before = (Window.partitionBy(*trip).orderBy("_block", "_run")
               .rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.withColumn(
-        "_prior", latest_k(F.flatten(F.collect_list("_block_top").over(before)))).select(
-        *trip, "_block", "_prior")
-    in_block = (Window.partitionBy(*trip, "_block").orderBy("board_datetime", rider_id)
-                .rowsBetween(Window.unboundedPreceding, -1))
-    labelled = rides.join(blocks, [*trip, "_block"], "left").withColumn(
-        "_earlier", F.concat(F.coalesce(F.col("_prior"), F.array().cast("array<timestamp_ntz>")),
-                             F.collect_list(usable_alight).over(in_block)))
+    runs = runs.withColumn("_prior", latest_k(F.flatten(F.collect_list("_run_top").over(before))))
+    # One row per trip-hour, so that the rides join by the key they are already dealt by.
+    blocks = runs.groupBy(*trip, "_block").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("_run", "_prior"))), lambda run: run["_prior"]).alias("_priors"))
+    in_run = (Window.partitionBy(*trip, "_block", "_run").orderBy("board_datetime", rider_id)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    # Each rider takes one list along, not those of all runs of the hour.
+    labelled = (rides.join(blocks, [*trip, "_block"], "left")
+                .withColumn("_prior", F.get("_priors", F.col("_run"))).drop("_priors")
+                .withColumn("_earlier", F.concat("_prior", F.collect_list(usable_alight).over(in_run))))
     t_free = F.try_element_at(F.sort_array(F.col("_earlier"), asc=False), F.col(seats).cast("int"))
     stands = t_free.isNotNull() & (t_free > F.col("board_datetime"))
     seconds = C.seconds_between(F.col("board_datetime"), F.least(t_free, F.col("alight_datetime")))
@@ -170,7 +176,7 @@ def with_standing_seconds(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_
                         F.when(_usable(), F.when(stands, "Y").otherwise("N")))
             .withColumn("standing_seconds",
                         F.when(_usable(), F.when(stands, seconds).otherwise(F.lit(0.0))))
-            .drop("_t_free", "_block", "_k", "_prior", "_earlier"))
+            .drop("_t_free", "_block", "_run", "_k", "_prior", "_earlier"))
 
 
 def peak_load(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_id") -> DataFrame:

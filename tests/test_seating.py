@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from seatcast.operators import seating as S
@@ -97,7 +99,9 @@ def test_null_trip_keys_are_excluded(spark):
     assert S.with_standing_seconds(df).count() == 0
 
 
-def test_trips_spanning_many_hour_blocks_match_naive_queue(spark):
+@pytest.mark.parametrize("run_riders", [1, 3, S.RUN_RIDERS])
+def test_trips_spanning_many_hour_blocks_match_naive_queue(spark, monkeypatch, run_riders):
+    monkeypatch.setattr(S, "RUN_RIDERS", run_riders)
     rng = random.Random(23)
     frames, expected = [], {}
     for trip in range(6):
@@ -151,3 +155,19 @@ def test_seat_bound_table_gives_the_same_labels(spark):
     bounded = sorted(S.with_standing_seconds(df, seat_bound=bound).collect())
     assert plain == bounded
     assert {r["is_standing"] for r in plain} == {"Y", "N"}
+
+
+def test_an_hour_with_very_many_riders_of_one_trip(spark):
+    n, seats = 100_000, 25
+    df = spark.range(n, numPartitions=4).selectExpr(
+        "id AS tap_id", "'V' AS vehicle_id", "TIMESTAMP_NTZ '2024-01-01 08:00:00' AS depart_datetime",
+        "TIMESTAMP_NTZ '2024-01-01 08:00:00' + make_dt_interval(0, 0, 0, id div 28) AS board_datetime",
+        "TIMESTAMP_NTZ '2024-01-01 08:00:00' + make_dt_interval(0, 0, 0, id div 28 + 1 + id * 7919 % 600) "
+        "AS alight_datetime", f"{seats} AS seat_capacity")
+    latest, want = [], 0  # the latest alighting times so far, smallest first
+    for i in range(n):
+        board, alight = i // 28, i // 28 + 1 + i * 7919 % 600
+        if len(latest) == seats and latest[0] > board:
+            want += min(latest[0], alight) - board
+        (heapq.heappush if len(latest) < seats else heapq.heappushpop)(latest, alight)
+    assert S.with_standing_seconds(df).agg(F.sum("standing_seconds")).first()[0] == want
