@@ -95,3 +95,8 @@ def test_late_requests_in_many_files_are_all_scored_once(spark, root, scratch):
                                  f"{scratch}/state").awaitTermination()
         out = spark.read.parquet(f"{scratch}/out")
         assert out.count() == ids.count() == out.select("request_id").distinct().count()
+    # The ids are in RocksDB: its change logs and snapshots, and no in-memory store's files.
+    kept = {os.path.splitext(name)[1] for _, _, names in os.walk(f"{scratch}/state/state") for name in names
+            if not name.startswith(".")}
+    assert ".changelog" in kept and ".delta" not in kept
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
