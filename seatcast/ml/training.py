@@ -32,7 +32,7 @@ def clean_rows(roster: DataFrame) -> DataFrame:
 
 def b_rows(rows: DataFrame) -> DataFrame:
     """Model B's rows: riders who stood, with a known standing time."""
-    return rows.where((F.col("y") == 1) & F.col("standing_seconds").isNotNull())
+    return rows.where((F.col("y") == 1) & F.col("standing_seconds").isNotNull() & ~F.isnan("standing_seconds"))
 
 
 def temporal_frames(roster: DataFrame, cutoff: str = C.TEMPORAL_CUTOFF):

@@ -51,7 +51,7 @@ def test_golden_records_and_parity(spark, data, scratch):
 def test_parity_report_lists_only_what_a_second_scorer_changed(spark, data, scratch):
     golden = SV.build_golden_samples(spark, data, f"{scratch}/golden")
     pair_paths = SV.deployed_pair(spark, data)
-    actual = SV.encoded_scores(golden, pair_paths.path_a, pair_paths.path_b)
+    actual = SV.score_exported(golden.select("sample_id", "raw_input.*"), SV.exported_pair(spark, pair_paths), ("sample_id",))
     from pyspark.sql import functions as F
 
     first = golden.agg(F.min("sample_id")).first()[0]
@@ -100,3 +100,15 @@ def test_late_requests_in_many_files_are_all_scored_once(spark, root, scratch):
             if not name.startswith(".")}
     assert ".changelog" in kept and ".delta" not in kept
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_exported_models_score_every_clean_ride_alike(spark, data):
+    roster = Tables(spark, data).roster.where("alight_stop_id IS NOT NULL")
+    out = SV.verify_exported_models(spark, data)
+    assert out.columns == ["ride_id", "proba", "exported_proba", "seconds", "exported_seconds"]
+    rows = out.collect()
+    assert len(rows) == roster.select("ride_id").distinct().count()
+    for r in rows:
+        assert r["exported_proba"] == pytest.approx(r["proba"], abs=1e-9)
+        assert r["exported_seconds"] == pytest.approx(r["seconds"], abs=1e-6)
+    assert len({r["seconds"] for r in rows}) > 100
