@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from seatcast.llm import sentence_dedup
 
 
@@ -86,3 +89,25 @@ def test_texts_that_share_an_identifier_are_kept_apart(docs):
     table = docs([(1, text, "en", "s"), (2, text, "en", "s"), (2, other, "en", "s")])
     out = sentence_dedup.drop_repeated_sentences(table).collect()
     assert sorted((r.doc_id, r.n_removed) for r in out) == [(1, 0), (2, 0), (2, 3)]
+
+
+def test_long_sentences_are_cut_by_their_words_alone():
+    rng = random.Random(8)
+    size = sentence_dedup.CUT_WORDS
+    shared = 0
+    for _ in range(300):
+        passage = [f"w{rng.randrange(10**6)}" for _ in range(50)]
+        spans = []
+        for lead in (rng.randrange(1, 30), rng.randrange(1, 30)):
+            words = [f"x{rng.randrange(10**6)}" for _ in range(lead)] + passage + [f"y{rng.randrange(10**6)}"] * 3
+            text = " ".join(words).encode()
+            sentences = sentence_dedup.Sentences(pa.array([text.decode()]))
+            hashes = [int(sentence_dedup.RollingHash.of_bytes(np.frombuffer(w.encode(), np.uint8)).slices(
+                np.array([0]), np.array([len(w)]))[0]) for w in words]
+            # A cut after the smallest hash of every window, and at the end.
+            cuts = {i + j for i in range(len(words) - size + 1) for j in range(size)
+                    if hashes[i + j] == min(hashes[i:i + size])} | {len(words) - 1}
+            assert sentences.word_ends.tolist() == sorted(c + 1 for c in cuts)
+            spans.append(set(sentences.spans(sentence_dedup.SPAN, sentence_dedup.MIN_WORDS)[2].tolist()))
+        shared += bool(spans[0] & spans[1])
+    assert shared == 300
