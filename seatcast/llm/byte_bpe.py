@@ -30,8 +30,9 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 # One character for each byte, outside the characters that sentencepiece treats specially.
 ALPHABET = "".join(chr(0x100 + b) for b in range(256))
 NORMAL, UNKNOWN = 1, 2
-# Pre-tokens whose ids a task remembers.
+# Pre-tokens whose ids a task remembers, and the most characters of one.
 CACHED = 500_000
+CACHED_CHARS = 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -122,6 +123,9 @@ class ByteBpe:
                                       strict=True):
                 cut[part] = self._by_rank[ids].tobytes()
         found = [b"".join(map(cut.__getitem__, part)) for part in parts]
+        for part in met:
+            if len(part) > CACHED_CHARS:
+                del cut[part]
         bounds = np.cumsum([0, *map(len, found)]) // 4
         return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(found), np.int32))
 

@@ -47,3 +47,11 @@ def test_documents_round_trip(spark, root, ranks):
         assert bytes(r.decoded).decode() == (r.text or "")
         assert r.token_ids == tokens.encode_ordinary(r.text or "")
     assert byte_bpe.encode_documents(real.limit(0), ranks).count() == 0
+
+
+def test_long_words_are_not_remembered(ranks):
+    bpe = byte_bpe.ByteBpe(ranks)
+    long = "".join(random.Random(5).choices("abcdefgh", k=5000))
+    first = bpe.encode_all([f"some {long} words"]).to_pylist()
+    assert set(bpe._cut) == {"some", " words"}
+    assert bpe.encode_all([f"some {long} words"]).to_pylist() == first
