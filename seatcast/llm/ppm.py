@@ -187,7 +187,8 @@ SCORED = "kind byte, key long, seen long, known boolean, score double"
 class Head:
     """Scores of frequent windows or words, found by hash in a table without chains.
 
-    Of keys that fall into one slot the last stays; the others count as rare.
+    Of keys that fall into one slot the last stays; the others count as rare.  So
+    ``rows`` come in order of frequency, the most frequent last.
     """
 
     def __init__(self, rows: pd.DataFrame) -> None:
@@ -277,7 +278,7 @@ def ppm_scores(docs: DataFrame, learn: Column) -> DataFrame:
         fits = part["power"][part["count"].cumsum() <= HEAD[kind]]
         least = int(fits.min()) if len(fits) else 1 << 10
         heads[kind] = Head(scored.where((F.col("kind") == kind) & (power >= least))
-                           .select("key", "score", "known").toPandas())
+                           .orderBy("seen", "key").select("key", "score", "known").toPandas())
 
     rows = staged(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
         _score(heads),
