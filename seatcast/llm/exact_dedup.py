@@ -8,7 +8,8 @@ so a hash collision never merges two texts.
 Copies are merged before the shuffle: each task first builds tries over its own
 rows and sends one entry per distinct text, so a text that fills a third of the
 table sends one entry per task and not one per row.  A trie that outgrows its
-memory spills its largest subtree to the task's disk and resolves it afterwards.
+memory spills its largest subtree to the task's disk and resolves it afterwards,
+below the prefix that the subtree's texts share.
 """
 
 from __future__ import annotations
@@ -111,8 +112,16 @@ class PatriciaTrie:
         grown = self._insert(self.subtrees[branch], text, owner)
         self.sizes[branch] += grown
         self.size += grown
-        if self.size > self.budget and len(self.subtrees) + len(self.spilled) > 1:
-            self._spill(max(self.sizes, key=self.sizes.__getitem__))
+        if self.size > self.budget:
+            largest = max(self.sizes, key=self.sizes.__getitem__)
+            # A trie of a single text can't be divided.
+            if len(self.subtrees) + len(self.spilled) > 1 or self._forks(self.subtrees[largest]):
+                self._spill(largest)
+
+    @staticmethod
+    def _forks(top: _Node) -> bool:
+        """Whether a subtree holds more than one text."""
+        return any(child.children for child in top.children.values())
 
     def _insert(self, node: _Node, text: bytes, owner: Owner) -> int:
         at = 0

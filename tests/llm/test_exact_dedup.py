@@ -57,3 +57,19 @@ def test_dropping_keeps_whole_rows(docs):
     assert out.columns == table.columns
     got = sorted((r.doc_id, r.text, r.lang, r.row, r.ident) for r in out.collect())
     assert got == [(2, "x", "de", 4, ["b"]), (5, "", "en", 10, ["c"])]
+
+
+def test_trie_of_texts_with_one_first_byte_keeps_its_budget():
+    rng = random.Random(6)
+    texts = {b"x<html>" + rng.randbytes(100) for _ in range(2000)}
+    budget = 20_000
+    trie = PatriciaTrie(_merging(False, True), budget)
+    for i, text in enumerate(texts):
+        trie.insert(text, Owner(i, 1, [i]))
+        assert trie.size <= budget
+    assert {text for text, _ in trie.owners()} == texts
+    # One text longer than the budget has nothing to divide.
+    trie = PatriciaTrie(_merging(False, True), budget)
+    for i in range(3):
+        trie.insert(b"y" * 50_000, Owner(i, 1, [i]))
+    assert [(o.ident, o.copies) for _, o in trie.owners()] == [(0, 3)]
