@@ -55,6 +55,18 @@ def _repeats(keys: np.ndarray, all_of_them: bool) -> np.ndarray:
     return marked
 
 
+def _equal_to_earlier(data: np.ndarray, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                      lines: np.ndarray) -> np.ndarray:
+    """Marks those of ``lines`` whose bytes equal an earlier one of the same text."""
+    marked, met = np.zeros(len(starts), bool), set()
+    for line, text, start, end in zip(lines.tolist(), owner[lines].tolist(), starts[lines].tolist(),
+                                      ends[lines].tolist(), strict=True):
+        key = (text, data[start:end].tobytes())
+        marked[line] = key in met
+        met.add(key)
+    return marked
+
+
 def _counts(texts: pa.Array) -> dict[str, np.ndarray]:
     """Word, symbol and repetition counts of each text."""
     data, bounds = text_bytes(texts)
@@ -78,7 +90,8 @@ def _counts(texts: pa.Array) -> dict[str, np.ndarray]:
     line_starts, line_ends = runs(data != 0x0A, bounds)
     line_owner = np.searchsorted(bounds, line_starts, side="right") - 1
     with_word = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
-    dup = with_word & _repeats(hashes.slices(line_starts, line_ends) ^ salt[line_owner], False)
+    alike = with_word & _repeats(hashes.slices(line_starts, line_ends) ^ salt[line_owner], True)
+    dup = _equal_to_earlier(data, line_owner, line_starts, line_ends, np.flatnonzero(alike))
     return {
         "n_words": np.diff(word_bounds),
         "word_chars": per_text(inside & ((data & 0xC0) != 0x80), bounds),

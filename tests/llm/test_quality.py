@@ -64,3 +64,12 @@ def test_dropping_keeps_rows_whole_and_bears_clashing_columns(spark, docs):
     assert out.columns == table.columns
     assert sorted(r.doc_id for r in out.collect()) == [0, 3]
     assert quality.drop_low_quality(table.limit(0)).count() == 0
+
+
+def test_lines_with_equal_hashes_are_not_copies(docs):
+    # This sequence and its complement have equal polynomial hashes modulo 2**64.
+    turns = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join("ab"[t ^ flip] for t in turns) for flip in (0, 1))
+    table = docs([f"{one}\n{other}", f"{one}\n{other}\n{one}\n{other}\n{one}"])
+    out = {r.doc_id: r.n_dup_lines for r in quality.quality_report(table).collect()}
+    assert out == {0: 0, 1: 3}
