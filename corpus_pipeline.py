@@ -48,8 +48,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table."""
+    """All stages over the ``documents`` table.
+
+    ``position`` in the result is each row's place in training order, which the
+    order of rows in files would not keep.
+    """
     docs = jobs.documents(spark, data_dir)
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        if stage is mix_sources:
+            docs = mixing.with_position(docs)
     return docs

@@ -119,9 +119,35 @@ def training_plan(rows: DataFrame, schedules: DataFrame, repeats: int = MAX_REPE
 
 
 def mixed_documents(docs: DataFrame, schedules: DataFrame, repeats: int = MAX_REPEATS) -> DataFrame:
-    """The documents in training order: all columns of ``docs``, a row for each time one is taken."""
+    """The documents in training order: all columns of ``docs``, a row for each time one is taken.
+
+    NULL and empty texts are due like others; a source without words, or without a
+    schedule, gives nothing.  Repeated rows are taken one by one.  An empty table
+    gives an empty result.
+    """
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     due = training_plan(rows, schedules, repeats).select(
         "row", F.explode("positions").alias("position"))
-    return due.orderBy("position").select("row.*")
+    return due.orderBy("position", "row.doc_id").select("row.*")
+
+
+def with_position(mixed: DataFrame) -> DataFrame:
+    """Adds ``position``, each row's place in training from 0 without gaps.
+
+    ``mixed`` is what ``mixed_documents`` returned, written as Parquet and just read
+    back: a row's file, in the order of writing, and its place there give its position.
+    A column of that name is replaced; an empty table gives an empty result.
+    """
+    place = mixed.metadataColumn("_metadata")
+    file = place["file_name"].alias("file")
+    files = mixed.select(file).groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per file.  Names hold the number of the task and of its file.
+    task = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
+    before = Window.orderBy(task, F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("ahead"))
+    names = [c for c in mixed.columns if c.lower() != "position"]
+    rows = mixed.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), file,
+                        place["row_index"].alias("at"))
+    return rows.join(offsets, "file").select(
+        "row.*", (F.col("ahead") + F.col("at")).alias("position"))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from seatcast.llm import mixing
+from seatcast.llm.staging import staged
 
 WEIGHTS, LEANS = (5, 2, 1), (-0.16, 0.0, 0.8)
 
@@ -79,3 +80,22 @@ def test_odd_tables(docs):
     assert out.columns == one.columns
     assert sorted((r.doc_id or 0) for r in out.collect()) in ([0, 1, 1], [1, 1])
     assert mixing.mixed_documents(one.limit(0), schedules(one)).count() == 0
+
+
+def test_position_survives_files(spark, docs):
+    table = docs([(i, "w " * (i % 9), "en", "abc"[i % 3]) for i in range(3000)]).selectExpr("*", "7 as position")
+    mixed = mixing.mixed_documents(table, schedules(table))
+    setting = "spark.sql.files.maxRecordsPerFile"
+    spark.conf.set(setting, "400")
+    try:
+        files = staged(mixed, "mixed")
+        want = [r.doc_id for r in mixed.collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert len(files.inputFiles()) > 5
+    out = mixing.with_position(files)
+    assert sorted(out.columns) == sorted(table.columns)
+    rows = sorted(out.collect(), key=lambda r: r.position)
+    assert [r.position for r in rows] == list(range(len(want)))
+    assert [r.doc_id for r in rows] == want
+    assert mixing.with_position(staged(mixed.limit(0), "mixed")).count() == 0

@@ -20,7 +20,8 @@ def test_stages_keep_columns_and_clean_documents(spark, root):
 
 def test_result_decodes_to_the_texts(spark, root):
     out = pipeline.run(spark, f"{root}/sf0.001")
-    assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "token_ids"]
+    assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "position", "token_ids"]
+    assert sorted(r.position for r in out.select("position").collect()) == list(range(out.count()))
     for r in byte_bpe.decode_documents(out, jobs.vocabulary()).limit(50).collect():
         assert bytes(r.decoded).decode() == r.text
 
