@@ -5,15 +5,17 @@ holiday, weather at boarding, the headway of its vehicle at the boarding
 stop, the seat labels (``is_standing``, ``standing_seconds``) and the
 support of its segment.  It is written partitioned by service day.
 
-Taps can arrive days late.  :func:`relabel_with_late_taps` merges them by
-recomputing only what they can change: the labels of the trips they belong
-to, the headways of the (route, stop, day) groups those trips touch, and the
-support of the segments involved.  Everything else is carried over, so the
-result equals a full rebuild at a fraction of the work.
+Taps can arrive days late.  :func:`merge_late_taps` recomputes only what they
+can change: the labels of the trips they belong to, the headways of the (route,
+stop, day) groups those trips touch, and the support of those days.  Other days
+keep their files, so the result equals a full rebuild at a fraction of the work.
 """
 
 from __future__ import annotations
 
+import datetime
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from seatcast.operators import taps as TP
 from seatcast.session import fresh_path
 from seatcast.sources.tables import ROSTER, Tables
 
+log = logging.getLogger(__name__)
+
 SUPPORT_COLUMN = "sample_count_route_segment_hour"
 ROSTER_COLUMNS = tuple(ROSTER.fieldNames()) + (SUPPORT_COLUMN,)
 _TRIP_STOP = ("route_id", "board_stop_id", "vehicle_id", "depart_datetime")
@@ -133,71 +137,93 @@ def label_deadline(ts: str = "board_datetime", grace_hours: int = 6) -> F.Column
     return day_end + F.make_dt_interval(F.lit(0), F.lit(grace_hours))
 
 
-def relabel_with_late_taps(t: Tables, existing: DataFrame, late: DataFrame, all_taps: DataFrame) -> DataFrame:
-    """Merge ``late`` taps into ``existing`` roster rows (with trip keys).
+def write_days(rows: DataFrame, path: str) -> None:
+    """Write the service days that ``rows`` hold; files of other days stay as they are."""
+    (rows.repartition(F.col("service_date"), C.file_salt(F.col("route_id"), DAYS_PER_YEAR))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("service_date").parquet(path))
+
+
+def daily_support(rows: DataFrame) -> DataFrame:
+    """Rides with a known alighting stop per service day and segment."""
+    return (rows.where(F.col("alight_stop_id").isNotNull())
+            .groupBy("service_date", *C.SEGMENT_KEY).agg(F.count(F.lit(1)).alias("rides")))
+
 
-    Recomputes seat labels of the trips the late taps belong to, headways of
-    every (route, stop, day) group those trips touch, and support of the
-    segments whose rows changed; carries every other row over.
+def start_daily_roster(t: Tables, taps: DataFrame, path: str) -> None:
+    """Build a roster that late taps can be merged into.
+
+    ``path/rides`` holds the labelled rides and ``path/support`` the rides of each
+    segment, both by service day.  Support is kept apart, as one late tap changes
+    it for rides of every day.
     """
-    trip = list(S.TRIP_KEY)
-    affected = S.trips_only(late).select(*trip).distinct()
-    affected_b = sized_broadcast(affected)
-    rides = city_rides(all_taps.join(affected_b, trip, "left_semi"))
-    old_rows = existing.join(affected_b, trip, "left_semi")
-    kept_rows = existing.join(affected_b, trip, "left_anti")
-
-    # (route, stop, day) groups whose arrival order the affected trips can change.
+    rides = stage_rides(taps, fresh_path(taps.sparkSession, "rides"))
+    write_days(labelled_rides(t, rides, headways(rides)), f"{path}/rides")
+    write_days(daily_support(taps.sparkSession.read.parquet(f"{path}/rides")), f"{path}/support")
+
+
+def read_daily_roster(spark: SparkSession, path: str) -> DataFrame:
+    """The roster at ``path``, each ride with the support of its segment."""
+    counts = spark.read.parquet(f"{path}/support").groupBy(*C.SEGMENT_KEY).agg(
+        F.sum("rides").cast("int").alias(SUPPORT_COLUMN))
+    return with_support(spark.read.parquet(f"{path}/rides"), counts).select(*ROSTER_COLUMNS)
+
+
+def merge_late_taps(t: Tables, path: str, late: DataFrame, all_taps: DataFrame) -> list[datetime.date]:
+    """Merge ``late`` taps into the roster at ``path`` and return the days rewritten.
+
+    Recomputes seat labels of the trips the late taps belong to and headways of
+    every (route, stop, day) group those trips touch, and rewrites only the service
+    days whose rides change.  A tap that is sent again keeps its trip and boarding
+    time.  A merge that was stopped halfway is completed by running it again.
+    """
+    spark, trip = late.sparkSession, list(S.TRIP_KEY)
+    stage = fresh_path(spark, "late_taps")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{stage}/{name}")
+        return spark.read.parquet(f"{stage}/{name}")
+    existing = spark.read.parquet(f"{path}/rides")
+    affected = sized_broadcast(kept(S.trips_only(late).select(*trip).distinct(), "trips"))
+    rides = kept(city_rides(all_taps.join(affected, trip, "left_semi")), "rides")
+
+    # (route, stop, day) groups whose order of arrivals the affected trips can change.
     day = F.to_date("board_datetime")
-    touched = (rides.select("route_id", "board_stop_id", day.alias("_day"))
-               .unionByName(old_rows.select("route_id", "board_stop_id", day.alias("_day")))
-               .distinct())
-    near = (touched.withColumn("_day", F.explode(F.array(F.date_sub("_day", 1), "_day",
-                                                         F.date_add("_day", 1))))
-            .distinct())
-    # Filter raw taps to the touched groups first, so only they are de-duplicated.
-    group_rides = city_rides(all_taps.withColumn("_day", day)
-                             .join(sized_broadcast(near), ["route_id", "board_stop_id", "_day"],
-                                   "left_semi")
-                             .drop("_day"))
-    fresh = (H.vehicle_headways(group_rides).withColumn("_arr_day", F.to_date("arrival"))
-             .join(sized_broadcast(touched.withColumnRenamed("_day", "_arr_day")),
-                   ["route_id", "board_stop_id", "_arr_day"], "left_semi")
-             .select(*_TRIP_STOP, F.col("headway_sec").cast("float").alias("_new_headway"),
-                     F.lit(True).alias("_recomputed")))
-
-    new_rows = labelled_rides(t, rides, fresh.drop("_recomputed").withColumnRenamed(
-        "_new_headway", "headway_sec"))
-    carried = kept_rows.drop(SUPPORT_COLUMN).join(fresh, list(_TRIP_STOP), "left").withColumn(
-        "headway_sec", F.when(F.col("_recomputed"), F.col("_new_headway")).otherwise(
-            F.col("headway_sec"))).drop("_new_headway", "_recomputed")
-    merged = carried.unionByName(new_rows.select(*carried.columns))
-
-    segments = (old_rows.select(*C.SEGMENT_KEY).unionByName(new_rows.select(*C.SEGMENT_KEY))
-                .where(F.col("alight_stop_id").isNotNull()).distinct())
-    recount = (merged.where(F.col("alight_stop_id").isNotNull())
-               .join(sized_broadcast(segments), list(C.SEGMENT_KEY), "left_semi")
-               .groupBy(*C.SEGMENT_KEY).agg(F.count(F.lit(1)).cast("int").alias("_new_support")))
-    old_support = existing.select(*C.SEGMENT_KEY, SUPPORT_COLUMN).distinct()
-    return (merged.join(recount, list(C.SEGMENT_KEY), "left")
-            .join(old_support, list(C.SEGMENT_KEY), "left")
-            .withColumn(SUPPORT_COLUMN, F.coalesce(F.col("_new_support"), F.col(SUPPORT_COLUMN),
-                                                   F.lit(0)))
-            .drop("_new_support"))
+    touched = kept(rides.select("route_id", "board_stop_id", day.alias("_day")).distinct(), "groups")
+    near = touched.withColumn("_day", F.explode(F.array(
+        F.date_sub("_day", 1), "_day", F.date_add("_day", 1)))).distinct()
+    # Filter raw taps to these groups first, so that only they are de-duplicated.
+    group_rides = city_rides(all_taps.withColumn("_day", day).join(
+        sized_broadcast(near), ["route_id", "board_stop_id", "_day"], "left_semi").drop("_day"))
+    fresh = kept(H.vehicle_headways(group_rides).withColumn("_day", F.to_date("arrival"))
+                 .join(sized_broadcast(touched), ["route_id", "board_stop_id", "_day"], "left_semi")
+                 .select(*_TRIP_STOP, F.col("headway_sec").cast("float").alias("headway_sec")), "headways")
+
+    new = kept(labelled_rides(t, rides, fresh), "labelled")
+    again = sized_broadcast(fresh.withColumnsRenamed({"headway_sec": "_headway"}))
+    moved = (existing.join(again, list(_TRIP_STOP))
+             .where(~F.col("headway_sec").eqNullSafe(F.col("_headway"))))
+    # One row per service day.
+    days = [r[0] for r in new.select("service_date").unionByName(moved.select("service_date"))
+            .distinct().orderBy("service_date").collect()]
+    carried = (existing.where(F.col("service_date").isin(days)).join(affected, trip, "left_anti")
+               .join(again.withColumn("_recomputed", F.lit(True)), list(_TRIP_STOP), "left")
+               .withColumn("headway_sec", F.when(F.col("_recomputed"), F.col("_headway"))
+                           .otherwise(F.col("headway_sec"))))
+    write_days(carried.select(*new.columns).unionByName(new), f"{path}/rides")
+    changed = spark.read.parquet(f"{path}/rides").where(F.col("service_date").isin(days))
+    write_days(daily_support(changed), f"{path}/support")
+    return days
 
 
 def relabel_late_taps(spark: SparkSession, data_dir: str, grace_hours: int = 6,
                       out_path: str | None = None) -> DataFrame:
     """Build the roster from taps that arrived before each day's labels were
-    built, then merge the taps that arrived later; written by service day."""
+    built, then merge the taps that arrived later; kept by service day."""
     t = Tables(spark, data_dir)
-    taps = t.card_taps
-    on_time = taps.where(F.col("ingest_ts") <= label_deadline(grace_hours=grace_hours))
-    late = taps.where(~(F.col("ingest_ts") <= label_deadline(grace_hours=grace_hours)))
-    base = fresh_path(spark, "relabel")
-    # The first build is written out, as a daily job would have left it.
-    first = build_rows(t, on_time, f"{base}/first_rides")
-    first.write.mode("overwrite").parquet(f"{base}/first_build")
-    existing = spark.read.parquet(f"{base}/first_build")
-    merged = relabel_with_late_taps(t, existing, late, taps)
-    return write_roster(merged, out_path or f"{base}/roster")
+    on_time = F.col("ingest_ts") <= label_deadline(grace_hours=grace_hours)
+    path = out_path or fresh_path(spark, "daily_roster")
+    start_daily_roster(t, t.card_taps.where(on_time), path)
+    days = merge_late_taps(t, path, t.card_taps.where(~on_time), t.card_taps)
+    log.info("late taps changed %d service days", len(days))
+    return read_daily_roster(spark, path)

@@ -17,6 +17,7 @@ from seatcast.functions.broadcast import sized_broadcast
 from seatcast.operators import headways as H
 from seatcast.operators import seating as S
 from seatcast.operators import taps as TP
+from seatcast.operators import timetable as TT
 from seatcast.session import fresh_path
 from seatcast.sources.tables import Tables
 
@@ -173,6 +174,17 @@ def stop_pair_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count(F.when(C.is_vulnerable(), 1)).alias("vulnerable_riders")))
 
 
+def route_stop_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's stops in order, with the usual seconds from departure and the trips seen.
+
+    Stands in for a timetable, so that riders can pick an alighting stop.
+    """
+    rides = TP.distinct_taps(Tables(spark, data_dir).card_taps,
+                             ["tap_id", "route_id", "vehicle_id", "depart_datetime", "board_stop_id",
+                              "alight_stop_id", "board_datetime", "alight_datetime", "transport_code"])
+    return TT.stop_order(TT.stop_visits(S.trips_only(TP.keep_city_buses(rides))))
+
+
 def daily_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taps and distinct cards per route and boarding date, all transport modes."""
     taps = TP.distinct_taps(Tables(spark, data_dir).card_taps,

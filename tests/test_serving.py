@@ -8,6 +8,8 @@ import os
 
 import pytest
 
+from seatcast.operators import seating as S
+from seatcast.operators import taps as TP
 from seatcast.plans import build as B
 from seatcast.plans import serving as SV
 from seatcast.plans import streams as ST
@@ -70,6 +72,32 @@ def test_relabel_equals_full_rebuild(spark, root, scale):
     assert full.exceptAll(merged).count() == 0 and merged.exceptAll(full).count() == 0
 
 
+def test_late_taps_leave_other_days_alone(spark, root, scratch):
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, f"{root}/sf0.001")
+    taps = t.card_taps
+    trip = S.trips_only(TP.keep_city_buses(taps)).orderBy("depart_datetime", "vehicle_id").first()
+    of_trip = F.col("vehicle_id").eqNullSafe(trip.vehicle_id) & F.col("depart_datetime").eqNullSafe(
+        F.lit(trip.depart_datetime))
+
+    def files():
+        return set(spark.read.parquet(f"{scratch}/rides").inputFiles())
+    B.start_daily_roster(t, taps.where(~of_trip), scratch)
+    before = files()
+    days = B.merge_late_taps(t, scratch, taps.where(of_trip), taps)
+    assert 1 <= len(days) <= 2
+    replaced = before - files()
+    assert all(any(f"service_date={d}/" in f for d in days) for f in replaced)
+    assert len(before & files()) > len(before) / 2
+    full, merged = B.build_roster(spark, f"{root}/sf0.001"), B.read_daily_roster(spark, scratch)
+    assert full.exceptAll(merged).count() == 0 and merged.exceptAll(full).count() == 0
+    # The same taps again change nothing.
+    assert B.merge_late_taps(t, scratch, taps.where(of_trip), taps)
+    again = B.read_daily_roster(spark, scratch)
+    assert full.exceptAll(again).count() == 0 and again.exceptAll(full).count() == 0
+
+
 def test_built_labels_agree_with_seat_jobs(spark, root):
     from seatcast.plans import taps as J
 
