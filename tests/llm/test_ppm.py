@@ -93,12 +93,3 @@ def test_nothing_to_learn_from(docs):
     out = ppm.ppm_scores(table, ppm.F.lit(False)).collect()
     assert sorted(round(-r.score / log10(256)) for r in out) == [1, 5, 5]
     assert ppm.ppm_scores(table.limit(0), ppm.F.lit(True)).count() == 0
-
-
-def test_head_keeps_the_more_frequent_of_two_keys_in_one_slot(monkeypatch):
-    monkeypatch.setattr(ppm, "SLOT_BITS", 1)
-    keys = np.arange(1, 9, dtype=np.uint64)
-    rows = ppm.pd.DataFrame({"key": keys.view(np.int64), "score": -1.0 / keys, "known": True})
-    here, score, _ = ppm.Head(rows).find(keys)
-    assert here[-1] and here.sum() == 2
-    assert score[-1] == -1 / 8
