@@ -140,8 +140,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256
     blocks, chunks = (max(1, math.ceil(n / size)) for n, size in zip(counts, (block_rows, chunk_rows), strict=True))
 
     def dealt(some: DataFrame, own: int, name: str, others: int, other: str) -> DataFrame:
-        """Each row in its own block or chunk, once for every chunk or block it has to meet."""
-        return some.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(own)).alias(name),
+        """Each row in its own block or chunk, once for every chunk or block it has to meet.
+
+        Both numbers are ints on both sides: equal keys of different types hash differently,
+        and their groups would not meet.
+        """
+        return some.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int").alias(name),
                            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     def cell(candidates: pa.Table, queries: pa.Table) -> pa.Table:

@@ -42,6 +42,20 @@ def test_equals_scoring_every_pair(spark, sizes):
     assert found(spark, rows, **sizes) == by_scoring_all(rows, 5, 5)
 
 
+def test_cells_meet_in_any_number_of_partitions(spark):
+    # Small tables usually end in one partition, where all groups meet anyway.
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(120, 6)).astype(np.float32))]
+    spark.conf.set(name, "false")
+    try:
+        assert found(spark, rows, block_rows=40, chunk_rows=7) == by_scoring_all(rows, 5, 5)
+        assert found(spark, rows) == by_scoring_all(rows, 5, 5)
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_unusable_vectors_repeats_and_small_tables(spark):
     good = [(0, [0.5, -0.25]), (1, [1.0, 0.0]), (2, [0.0, 1.0])]
     odd = [(3, None), (5, [math.nan, 1.0]), (10, [math.inf, 1.0]), (4, [None, 1.0]), (None, [1.0, 1.0])]
