@@ -11,8 +11,8 @@ from seatcast.functions import columns as C
 from seatcast.functions.broadcast import sized_broadcast
 from seatcast.operators.timetable import boarded_vehicles, with_next_vehicle
 from seatcast.plans.modelling import training_pair
-from seatcast.plans.roster import stored
 from seatcast.plans.serving import planned_ride_features, score_requests, training_support
+from seatcast.session import stored
 from seatcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)

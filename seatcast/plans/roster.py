@@ -17,7 +17,7 @@ from seatcast.operators import splits as SP
 from seatcast.operators import taps as TP
 from seatcast.operators.quantiles import approx_quantiles
 from seatcast.operators.risk import segment_stats
-from seatcast.session import fresh_path
+from seatcast.session import fresh_path, stored
 from seatcast.sources import compaction as CP
 from seatcast.sources.tables import Tables
 
@@ -38,14 +38,6 @@ def model_dictionaries(roster: DataFrame) -> DataFrame:
     return a.unionByName(b).select("model", "feature", "value", "code")
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written to the workspace and read back, so that joining it several
-    times does not rebuild it."""
-    path = fresh_path(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
-
-
 def labelled_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rides with the binary standing label; missing headways kept."""
     return R.labelled_roster(Tables(spark, data_dir).roster)

@@ -52,3 +52,16 @@ def test_unseen_categories_get_the_overall_mean(spark, rides):
     new = rides.limit(1).withColumn("route_id", F.lit("new"))
     mean = rides.agg(F.avg("label")).first()[0]
     assert CT.with_levels(new, levels).first()["route_id_level"] == pytest.approx(mean)
+
+
+def test_levels_take_one_pass_over_the_rides(spark, rides):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(label: float) -> float:
+        read.add(1)
+        return label
+    labels = F.udf(counted, "double").asNondeterministic()
+    sums = CT.category_sums(rides.withColumn("label", labels("label")), "label")
+    out = CT.with_levels(rides, CT.levels_of_other_folds(sums, 7.0))
+    assert out.count() == len(out.collect()) == 300
+    assert read.value == 300
