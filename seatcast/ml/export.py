@@ -12,8 +12,12 @@ model B's seconds, and 1 / (1 + exp(-2 * margin)) is model A's probability.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seatcast.functions import columns as C
@@ -58,15 +62,30 @@ def export_model(spark: SparkSession, saved: str, out: str) -> None:
     category_table(spark, model).write.option("ignoreNullFields", False).json(f"{out}/categories")
 
 
-def margin(trees: Column, features: Column) -> Column:
-    """Weighted sum of the leaves that a row reaches."""
-    def leaf(tree: Column) -> Column:
-        def step(at: Column, _: Column) -> Column:
-            node = F.get(tree["nodes"], at)
-            below = F.when(F.get(features, node["feature"]) <= node["threshold"], node["left"]).otherwise(node["right"])
-            return F.when(node["left"] < 0, at).otherwise(below)
-        return F.get(tree["nodes"], F.aggregate(F.sequence(F.lit(0), tree["depth"]), F.lit(0), step))["value"]
-    return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + tree["weight"] * leaf(tree))
+def margin(trees: list[Row]) -> Callable[..., Column]:
+    """A function of the feature columns: the weighted sum of the leaves that a row reaches.
+
+    All rows of a batch walk down a tree together, one level at a time.
+    """
+    walks = []
+    for tree in trees:
+        feature, threshold, left, right, value = (np.array([node[name] for node in tree["nodes"]]) for name in (
+            "feature", "threshold", "left", "right", "value"))
+        leaf, own = left < 0, np.arange(len(left))
+        # A row that has reached a leaf stays there.
+        walks.append((tree["weight"], tree["depth"], np.where(leaf, 0, feature), threshold.astype(float),
+                      np.where(leaf, own, left), np.where(leaf, own, right), value))
+
+    def total(*columns: pd.Series) -> pd.Series:
+        features = np.column_stack(columns)
+        rows, out = np.arange(len(features)), np.zeros(len(features))
+        for weight, depth, feature, threshold, left, right, value in walks:
+            at = np.zeros(len(features), int)
+            for _ in range(depth):
+                at = np.where(features[rows, feature[at]] <= threshold[at], left[at], right[at])
+            out += weight * value[at]
+        return pd.Series(out)
+    return F.pandas_udf(total, "double")
 
 
 def exported_margin(rides: DataFrame, exported: str, out: str) -> DataFrame:
@@ -74,8 +93,7 @@ def exported_margin(rides: DataFrame, exported: str, out: str) -> DataFrame:
     spark = rides.sparkSession
     categories = spark.read.schema(CATEGORIES).json(f"{exported}/categories")
     # As large as the model, whatever the number of rides.
-    trees = spark.read.schema(TREES).json(f"{exported}/trees").agg(
-        F.array_sort(F.collect_list(F.struct("tree", "weight", "depth", "nodes"))).alias("_trees"))
+    trees = spark.read.schema(TREES).json(f"{exported}/trees").orderBy("tree").collect()
     unknown = {r["feature"]: r["level"] for r in categories.where("value IS NULL").collect()}  # one per feature
     rows, levels = rides, []
     for name in C.CATEGORICAL_FEATURES:
@@ -85,8 +103,7 @@ def exported_margin(rides: DataFrame, exported: str, out: str) -> DataFrame:
         levels.append(F.coalesce(f"_{name}", F.lit(unknown[name])))
     numbers = [F.col(name).cast("double") for name in C.NUMERIC_FEATURES]
     numbers = [F.when(x.isNotNull() & ~F.isnan(x), x).otherwise(MISSING_HEADWAY) for x in numbers]
-    rows = rows.withColumn("_features", F.array(*levels, *numbers)).crossJoin(F.broadcast(trees))
-    return rows.select(*rides.columns, margin(F.col("_trees"), F.col("_features")).alias(out))
+    return rows.select(*rides.columns, margin(trees)(*levels, *numbers).alias(out))
 
 
 def score_exported(rides: DataFrame, exported: str, keep=("ride_id",)) -> DataFrame:
