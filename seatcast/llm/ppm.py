@@ -31,7 +31,10 @@ from seatcast.llm.texts import RollingHash, pieces, runs
 ORDER = 5
 END = b"\n"
 SLOT_BITS = 22
-MERGE_AT = 3_000_000
+# Texts are read in pieces of so many bytes, and a task holds about so many counts before it merges
+# them.  Each byte of a piece takes over 100 bytes of arrays while its windows and words are formed.
+READ_BYTES = 512 << 10
+MERGE_AT = 1_500_000
 WINDOW, WORD = 0, 1
 HEAD = {WINDOW: 1 << 19, WORD: 1 << 18}
 
@@ -82,7 +85,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "kind": np.full(len(keys[s]), kind, np.int8), "key": keys[s].view(np.int64),
                 "learned": learned[s], "seen": seen[s]})
 
-    for piece in pieces(batches):
+    for piece in pieces(batches, size=READ_BYTES):
         stream = Stream(piece.column("text").to_pylist())
         learn = piece.column("learn").to_numpy(zero_copy_only=False).astype(np.int64)
         for kind, keys, bounds in ((WINDOW, stream.windows, stream.window_bounds),
@@ -216,7 +219,7 @@ class Head:
 def _score(heads: dict[int, Head]):
     """Sums over frequent windows and words of each text, and its rare ones with their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=READ_BYTES):
             stream = Stream(piece.column("text").to_pylist())
             out: dict = {c: piece.column(c) for c in piece.schema.names if c != "text"}
             for kind, name, keys, bounds in (

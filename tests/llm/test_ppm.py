@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seatcast.llm import ppm
@@ -93,3 +95,16 @@ def test_nothing_to_learn_from(docs):
     out = ppm.ppm_scores(table, ppm.F.lit(False)).collect()
     assert sorted(round(-r.score / log10(256)) for r in out) == [1, 5, 5]
     assert ppm.ppm_scores(table.limit(0), ppm.F.lit(True)).count() == 0
+
+
+def test_counting_takes_little_memory():
+    rng = np.random.default_rng(1)
+    # Random letters, made up for the test: nearly all windows differ.
+    texts = ["".join(map(chr, rng.choice([*range(97, 123), 32], 100_000))) for _ in range(80)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "learn": [True] * len(texts)})
+    tracemalloc.start()
+    rows = sum(b.num_rows for b in ppm._tally(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows > 5_000_000
+    assert peak < 350 << 20
