@@ -168,10 +168,14 @@ def with_standing_seconds(rides: DataFrame, trip=TRIP_KEY, rider_id: str = "tap_
     labelled = (rides.join(blocks, [*trip, "_block"], "left")
                 .withColumn("_prior", F.get("_priors", F.col("_run"))).drop("_priors")
                 .withColumn("_earlier", F.concat("_prior", F.collect_list(usable_alight).over(in_run))))
-    t_free = F.try_element_at(F.sort_array(F.col("_earlier"), asc=False), F.col(seats).cast("int"))
+    # A column of its own, so that each list is sorted once, and only if it is long enough.
+    count = F.col(seats).cast("int")
+    labelled = labelled.withColumn("_t_free", F.when(
+        F.size("_earlier") >= count, F.try_element_at(F.sort_array("_earlier", asc=False), count)))
+    t_free = F.col("_t_free")
     stands = t_free.isNotNull() & (t_free > F.col("board_datetime"))
     seconds = C.seconds_between(F.col("board_datetime"), F.least(t_free, F.col("alight_datetime")))
-    return (labelled.withColumn("_t_free", t_free)
+    return (labelled
             .withColumn("is_standing",
                         F.when(_usable(), F.when(stands, "Y").otherwise("N")))
             .withColumn("standing_seconds",

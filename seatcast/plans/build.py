@@ -51,17 +51,17 @@ def labelled_rides(t: Tables, rides: DataFrame, trip_headways: DataFrame) -> Dat
     """Roster rows (without support) for ``rides``: codes, calendar, holiday,
     weather, headway from ``trip_headways`` and seat labels.
 
-    Seats are labelled first, while rows are narrow: the labels read the rides
-    twice and sort them by trip."""
+    Seats are labelled and headways joined first, while rows are narrow: both deal
+    the rides out anew and sort them."""
     r = rides.withColumnRenamed("transport_code", "bus_type_code")
     r = TP.with_bus_type(r, t.transport_codes)
     r = S.with_standing_seconds(r, seat_bound=t.transport_codes)
+    r = r.join(trip_headways, list(_TRIP_STOP), "left")
     r = TP.with_rider_type(r, t.rider_types)
     r = (TP.with_calendar(r).withColumn("service_date", C.service_date())
          .withColumn("trip_round_id", C.trip_round_id()))
     r = TP.with_holiday(r, t.holidays, "board_date")
     r = TP.with_weather(r, t.stops, t.weather_obs).drop("area_id", "observed_at")
-    r = r.join(trip_headways, list(_TRIP_STOP), "left")
     return r.select(
         F.col("tap_id").alias("ride_id"), "service_date", "trip_round_id", "route_id",
         "board_stop_id", "alight_stop_id", "board_datetime", "weekday", "hour", "is_holiday",

@@ -171,3 +171,9 @@ def test_an_hour_with_very_many_riders_of_one_trip(spark):
             want += min(latest[0], alight) - board
         (heapq.heappush if len(latest) < seats else heapq.heappushpop)(latest, alight)
     assert S.with_standing_seconds(df).agg(F.sum("standing_seconds")).first()[0] == want
+
+
+def test_alighting_times_are_sorted_once_for_both_labels(spark):
+    labelled = S.with_standing_seconds(rides(spark, HAND_MADE))
+    plan = labelled._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("element_at(sort_array(") == 1
