@@ -17,11 +17,12 @@ from seatcast.sources.tables import ROSTER
 
 def roster_stream(spark: SparkSession, folder: str, pattern: str = "roster*.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Roster rows arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(ROSTER).option("pathGlobFilter", pattern)
+    """Roster rows arriving in ``folder`` as Parquet files, or as folders of such files."""
+    reader = spark.readStream.schema(ROSTER)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Braces make any name a pattern; a plain path would have to be a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def start_compaction(roster: DataFrame, table: str, checkpoint: str,

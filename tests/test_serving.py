@@ -140,3 +140,13 @@ def test_exported_models_score_every_clean_ride_alike(spark, data):
         assert r["exported_proba"] == pytest.approx(r["proba"], abs=1e-9)
         assert r["exported_seconds"] == pytest.approx(r["seconds"], abs=1e-6)
     assert len({r["seconds"] for r in rows}) > 100
+
+
+def test_streams_read_tables_of_several_files(spark, root, scratch):
+    t = Tables(spark, f"{root}/sf0.001")
+    t.scan_requests.repartition(3).write.parquet(f"{scratch}/scan_requests.parquet")
+    t.roster.repartition(3).write.parquet(f"{scratch}/roster.parquet")
+    t.holidays.write.parquet(f"{scratch}/holidays.parquet")
+    scored = ST.score_request_stream(spark, scratch)
+    assert scored.count() == t.scan_requests.select("request_id").distinct().count() > 0
+    assert ST.stream_roster_compaction(spark, scratch).count() == t.roster.count() > 0
