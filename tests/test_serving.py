@@ -150,3 +150,9 @@ def test_streams_read_tables_of_several_files(spark, root, scratch):
     scored = ST.score_request_stream(spark, scratch)
     assert scored.count() == t.scan_requests.select("request_id").distinct().count() > 0
     assert ST.stream_roster_compaction(spark, scratch).count() == t.roster.count() > 0
+
+
+def test_golden_rides_are_drawn_once(spark, data):
+    pair = SV.deployed_pair(spark, data)
+    for table in SV.golden_records(spark, Tables(spark, data).roster, pair.a, pair.b):
+        assert not any("roster.parquet" in name for name in table.inputFiles())
