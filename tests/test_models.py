@@ -148,3 +148,19 @@ def test_sweep_ranks_by_auc(spark, data):
     assert len(rows) == 2
     best = max(rows, key=lambda r: r["auc"])
     assert best["auc_rank"] == 1
+
+
+def test_validation_scores_each_ride_once(spark, data):
+    pair = JM.training_pair(spark, data, JM._params(1, 1, 0.1))
+    _, valid_a, _, valid_b = TR.temporal_frames(Tables(spark, data).roster)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(hour: int) -> int:
+        read.add(1)
+        return hour
+    hours = F.udf(counted, "tinyint").asNondeterministic()
+    rows = [valid.withColumn("hour", hours("hour")) for valid in (valid_a, valid_b)]
+    sizes = (valid_a.count(), valid_b.count())
+    got = JM.validation_metrics(pair.a, pair.b, *rows).first()
+    assert (got["valid_rows_a"], got["valid_rows_b"]) == sizes
+    assert read.value == sum(sizes)
