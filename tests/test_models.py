@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seatcast.ml import training as TR
 from seatcast.ml.pipeline import BoostParams, fit_model, trees_of, truncated
 from seatcast.plans import modelling as JM
+from seatcast.session import list_names, work_path
 from seatcast.sources.runs import append_run, compare_runs, read_runs
 from seatcast.sources.tables import Tables, table_version
 
@@ -150,6 +151,15 @@ def test_sweep_ranks_by_auc(spark, data):
     assert best["auc_rank"] == 1
 
 
+def test_sweep_prepares_its_training_rides_once(spark, data, scratch):
+    def tables():
+        return len(list_names(spark, work_path(spark, "learning_rows"), "*"))
+    JM.training_pair(spark, data, JM._params(1, 1, 0.1))
+    before = tables()
+    JM.parameter_sweep(spark, data, grid=((2, 1), (3, 1)), runs=f"{scratch}/runs")
+    assert tables() == before + 2  # one for each model
+
+
 def test_validation_scores_each_ride_once(spark, data):
     pair = JM.training_pair(spark, data, JM._params(1, 1, 0.1))
     _, valid_a, _, valid_b = TR.temporal_frames(Tables(spark, data).roster)
