@@ -154,9 +154,11 @@ def test_sweep_ranks_by_auc(spark, data):
 def test_sweep_prepares_its_training_rides_once(spark, data, scratch):
     def tables():
         return len(list_names(spark, work_path(spark, "learning_rows"), "*"))
-    JM.training_pair(spark, data, JM._params(1, 1, 0.1))
+    # A folder of its own, for which no models are stored yet.
+    Tables(spark, data).roster.write.parquet(f"{scratch}/roster.parquet")
+    JM.training_pair(spark, scratch, JM._params(1, 1, 0.1))
     before = tables()
-    JM.parameter_sweep(spark, data, grid=((2, 1), (3, 1)), runs=f"{scratch}/runs")
+    JM.parameter_sweep(spark, scratch, grid=((2, 1), (3, 1)), runs=f"{scratch}/runs")
     assert tables() == before + 2  # one for each model
 
 
